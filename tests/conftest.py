@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -22,14 +23,16 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    builder = (SparkSession.builder.master("local[8]").appName("feedqa-tests")
+    conf = SparkConf()
+    if not conf.contains("spark.checkpoint.dir"):
+        # Only a test session picks its own shared folder; clusters name theirs.
+        conf.set("spark.checkpoint.dir", scratch + "/shared")
+    builder = (SparkSession.builder.config(conf=conf).master("local[8]").appName("feedqa-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/shared")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
