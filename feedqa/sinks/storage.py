@@ -56,3 +56,10 @@ def data_files(uri: str) -> list[str]:
     """Data files Spark wrote into a folder: no markers, checksums or hidden files."""
     return sorted(i.path for i in list_files(uri)
                   if not i.base_name.startswith(("_", ".")))
+
+
+def write_empty(uri: str) -> None:
+    """Create an empty file (a delivery with no rows)."""
+    fs, path = filesystem(uri)
+    with fs.open_output_stream(path):
+        pass

@@ -30,6 +30,7 @@ def spark():
     builder = (SparkSession.builder.config(conf=conf).master("local[8]").appName("feedqa-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
