@@ -156,10 +156,13 @@ def dated_name_last_extension(spark: SparkSession, root: str,
 
 
 _NAME_SQL = "regexp_extract(path, '[^/]*$')"
-DATED_NAME_LAST_EXTENSION_SQL = (
-    f"SELECT DISTINCT path, CASE WHEN contains({_NAME_SQL}, '.') THEN "
+# The last path segment stamped with the example run date before its last extension.
+STAMPED_NAME_SQL = (
+    f"(CASE WHEN contains({_NAME_SQL}, '.') THEN "
     f"regexp_replace({_NAME_SQL}, '(?s)^(.*)[.]([^.]*)$', '\\1_20230831.\\2') "
-    f"ELSE {_NAME_SQL} || '_20230831' END AS dated_name FROM feed_files")
+    f"ELSE {_NAME_SQL} || '_20230831' END)")
+DATED_NAME_LAST_EXTENSION_SQL = (
+    f"SELECT DISTINCT path, {STAMPED_NAME_SQL} AS dated_name FROM feed_files")
 
 
 def dated_name_every_csv(spark: SparkSession, root: str,
