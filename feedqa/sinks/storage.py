@@ -61,5 +61,5 @@ def data_files(uri: str) -> list[str]:
 def write_empty(uri: str) -> None:
     """Create an empty file (a delivery with no rows)."""
     fs, path = filesystem(uri)
-    with fs.open_output_stream(path):
+    with fs.open_output_stream(path, compression=None):
         pass
