@@ -60,12 +60,6 @@ def count_failures(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = (
     return wide.select(*[col(b) for b in by], F.inline(entries))
 
 
-def failed_labels(df: DataFrame, checks: Sequence[Check], labels: Sequence[str]) -> Column:
-    """Array of the labels of the checks a row fails, in check order."""
-    flagged = F.array(*[F.when(ch.fails(df), F.lit(label)) for ch, label in zip(checks, labels)])
-    return F.filter(flagged, lambda x: x.isNotNull())
-
-
 def any_failure(df: DataFrame, checks: Sequence[Check]) -> Column:
     cond = F.lit(False)
     for ch in checks:
@@ -81,11 +75,10 @@ def sample_failures(df: DataFrame, checks: Sequence[Check], keep: Sequence[str],
     ``row_number() <= k`` filter becomes a group limit that Spark applies before and after
     the shuffle, so at most ``k`` rows per group and check leave each task.
     """
-    tagged = F.filter(
-        F.array(*[F.when(ch.fails(df), F.lit(ch.check_id)) for ch in checks]),
-        lambda x: x.isNotNull())
-    exploded = df.select(*[col(c) for c in (*by, *keep)],
-                         F.explode(tagged).alias("check_id"))
+    # A plain array and a null filter stay in generated code (a lambda would not).
+    tagged = F.array(*[F.when(ch.fails(df), F.lit(ch.check_id)) for ch in checks])
+    exploded = (df.select(*[col(c) for c in (*by, *keep)], F.explode(tagged).alias("check_id"))
+                .filter(F.col("check_id").isNotNull()))
     w = Window.partitionBy(*[col(b) for b in by], F.col("check_id")).orderBy(
         *[col(o).asc_nulls_first() for o in order_by])
     return (exploded.withColumn("__rank", F.row_number().over(w))

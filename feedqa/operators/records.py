@@ -16,9 +16,11 @@ def example_failed_rules(name: Column | None = None, age: Column | None = None)
     """Labels of the example rules a row breaks, in rule order (empty when clean)."""
     name = F.col("Name") if name is None else name
     age = F.col("Age") if age is None else age
-    flags = F.array(F.when(rules.mandatory_fails(name), F.lit(EXAMPLE_RULE_LABELS[0])),
-                    F.when(rules.numeric_cast_fails(age), F.lit(EXAMPLE_RULE_LABELS[1])))
-    return F.filter(flags, lambda x: x.isNotNull())
+    first, second = rules.mandatory_fails(name), rules.numeric_cast_fails(age)
+    a, b = (F.lit(label) for label in EXAMPLE_RULE_LABELS)
+    # Spelled out case by case so the expression stays in generated code.
+    return (F.when(first & second, F.array(a, b)).when(first, F.array(a))
+            .when(second, F.array(b)).otherwise(F.array().cast("array<string>")))
 
 
 def breaks_example_rules(name: Column | None = None, age: Column | None = None) -> Column:

@@ -44,3 +44,47 @@ def build_session(app_name: str = "feedqa", master: str | None = None) -> SparkS
             .config("spark.sql.adaptive.skewJoin.enabled", "true")
             .config("spark.sql.session.timeZone", "UTC")
             .getOrCreate())
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make ``package`` importable in the Python workers of this application.
+
+    Jobs that run Python on the executors (Arrow-batched ``mapInPandas`` copies and
+    file sniffing) need the package there. It is zipped once per application into the
+    shared folder and added with ``addPyFile``; clusters that already ship it with
+    ``--py-files`` lose nothing.
+    """
+    import io
+    import os
+    import zipfile
+
+    from feedqa.sinks import storage
+
+    app = spark.sparkContext.applicationId
+    name = package.__name__
+    if (app, name) in _SHIPPED:
+        return
+    base = os.path.dirname(os.path.abspath(package.__file__))
+    parent = os.path.dirname(base)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(base):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    target = f"{new_work_dir(spark, 'pyfiles')}/{name}.zip"
+    fs, path = storage.filesystem(target)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path, compression=None) as out:
+        out.write(buf.getvalue())
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add((app, name))
+
+
+def ship_self(spark: SparkSession) -> None:
+    import feedqa
+    ship_package(spark, feedqa)

@@ -123,6 +123,9 @@ def sniff_headers(spark: SparkSession, files: DataFrame, sep: str = ",") -> Data
     """
     import pandas as pd
 
+    from feedqa.session import ship_self
+    ship_self(spark)
+
     def first_records(batches):
         import csv
         import io

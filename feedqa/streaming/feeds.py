@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedqa.operators import records as rec
+from feedqa.session import ship_self
 from feedqa.sinks import archive
 from feedqa.tables import FILES_SCHEMA, RECORDS_SCHEMA
 
@@ -106,6 +107,7 @@ def archive_stream(spark: SparkSession, source: str, archive_folder: str, run_da
     under its dated name. Within a batch the latest landing of a path wins; a later
     batch's landing replaces the earlier copy. ``locate`` maps an object URI column to a
     readable location column."""
+    ship_self(spark)
     landings = _source(spark, source, FILES_SCHEMA, max_files_per_trigger)
 
     def copy_batch(batch: DataFrame, batch_id: int) -> None:
