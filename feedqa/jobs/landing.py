@@ -262,3 +262,32 @@ MONTH_END_DELIVERIES_SQL = (
     "SELECT dataset_name, strftime(business_date, '%Y-%m') AS month, count(*) AS files, "
     f"count(*) FILTER (WHERE {_sub(_IN_WINDOW_SQL, 'business_date')}) AS files_in_window "
     "FROM feed_files WHERE business_date IS NOT NULL GROUP BY ALL")
+
+
+def dataset_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset: files, latest business date and landing, and days behind the newest
+    business date of any feed (one row per dataset, so the global maximum is taken over
+    a table with one row per dataset)."""
+    return landing.dataset_freshness(tables.feed_files(spark, root))
+
+
+DATASET_FRESHNESS_SQL = (
+    "SELECT dataset_name, count(*) AS files, max(business_date) AS latest_business_date, "
+    "max(landed_at) AS latest_landed_at, "
+    "CAST(max(max(business_date)) OVER () - max(business_date) AS INTEGER) AS days_behind "
+    "FROM feed_files GROUP BY dataset_name")
+
+
+def missing_business_days(spark: SparkSession, root: str) -> DataFrame:
+    """Workdays inside each dataset's delivery span that have no landed file."""
+    return landing.missing_business_days(tables.feed_files(spark, root))
+
+
+MISSING_BUSINESS_DAYS_SQL = """
+WITH d AS (SELECT dataset_name, business_date FROM feed_files WHERE business_date IS NOT NULL),
+s AS (SELECT dataset_name, min(business_date) AS f, max(business_date) AS l FROM d GROUP BY dataset_name),
+days AS (SELECT dataset_name, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS business_date FROM s)
+SELECT dataset_name, business_date FROM days
+WHERE isodow(business_date) <= 5
+  AND NOT EXISTS (SELECT 1 FROM d WHERE d.dataset_name = days.dataset_name AND d.business_date = days.business_date)
+"""

@@ -7,7 +7,7 @@ the rows never lands in one task, and the manifest side stays small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedqa.functions import calendar, rules
@@ -175,3 +175,30 @@ def month_end_deliveries(files: DataFrame, before: int = 5, after: int = 2) -> D
             .groupBy("dataset_name", F.date_format(d, "yyyy-MM").alias("month"))
             .agg(F.count(F.lit(1)).alias("files"),
                  F.count_if(calendar.in_month_end_window(d, before, after)).alias("files_in_window")))
+
+
+def dataset_freshness(files: DataFrame) -> DataFrame:
+    """Per dataset: files, latest business date and landing, and how many days its
+    latest business date lags the newest business date of any feed."""
+    per_dataset = files.groupBy("dataset_name").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.max("business_date").alias("latest_business_date"),
+        F.max("landed_at").alias("latest_landed_at"))
+    lag = F.datediff(F.max("latest_business_date").over(Window.partitionBy()),
+                     F.col("latest_business_date"))
+    return per_dataset.select("*", lag.alias("days_behind"))
+
+
+def missing_business_days(files: DataFrame) -> DataFrame:
+    """Workdays between a dataset's first and last business date with no landed file.
+
+    Each dataset's date range is generated from its own first and last date, so the
+    work grows with the calendar span and the number of datasets, not with rows.
+    """
+    dated = files.filter(F.col("business_date").isNotNull())
+    spans = dated.groupBy("dataset_name").agg(F.min("business_date").alias("first"),
+                                             F.max("business_date").alias("last"))
+    days = spans.select("dataset_name", F.explode(F.sequence("first", "last")).alias("business_date"))
+    delivered = dated.select("dataset_name", "business_date").distinct()
+    return (days.filter(calendar.is_workday(F.col("business_date")))
+            .join(delivered, ["dataset_name", "business_date"], "left_anti"))
