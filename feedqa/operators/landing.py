@@ -46,14 +46,6 @@ def relanded_files(files: DataFrame) -> DataFrame:
         .filter(F.col("landings") >= 2))
 
 
-def latest_landings(files: DataFrame) -> DataFrame:
-    """One manifest row per path: its latest landing (ties to the larger file id)."""
-    latest = F.max(F.struct("landed_at", "file_id", *[c for c in files.columns
-                                                      if c not in ("landed_at", "file_id")]))
-    return files.groupBy("path").agg(latest.alias("__latest")).select("__latest.*").select(
-        *files.columns)
-
-
 def duplicate_lines(records: DataFrame) -> DataFrame:
     """File lines present in two or more record rows."""
     return (records.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("copies"))

@@ -34,9 +34,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def build_session(app_name: str = "feedqa", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for (AQE on, UTC times)."""
-    builder = SparkSession.builder.appName(app_name)
+def build_session(app_name: str = "feedqa", master: str | None = None,
+                  ui: bool = False) -> SparkSession:
+    """A session with the settings the jobs are tuned for (AQE on, UTC times). The web
+    UI stays off unless asked for."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", str(ui).lower())
     if master:
         builder = builder.master(master)
     return (builder
