@@ -72,3 +72,11 @@ def test_incremental_export_delivers_each_change_once(spark, scratch):
     expected = sorted(i for i, c, u in rows if (u or c) > w0)
     assert got == expected
     assert len([n for n in os.listdir(out) if n.endswith(".csv")]) == 3
+
+
+def test_archive_folder_without_trailing_slash(spark):
+    import datetime as dt
+    from feedqa.sinks import archive
+    objects = spark.createDataFrame([("s3://b/landing/x/a.csv",), ("s3://b/landing/x/",)], "source_path string")
+    got = [r["target_path"] for r in archive.archive_targets(objects, "s3://arch/keep", dt.date(2023, 8, 31)).collect()]
+    assert got == ["s3://arch/keep/landing/x/a_20230831.csv"]
