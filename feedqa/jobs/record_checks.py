@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedqa import session as sess
 from feedqa import tables
 from feedqa.functions import rules
 from feedqa.operators import counts, profile, records as rec, row_rules
@@ -138,9 +139,15 @@ def clean_rows(spark: SparkSession, root: str) -> DataFrame:
 CLEAN_ROWS_SQL = f"SELECT * FROM feed_records WHERE NOT {_EXAMPLE_FAILS_SQL}"
 
 
-def latest_record_version(spark: SparkSession, root: str) -> DataFrame:
-    """The latest delivered version of every record across all feeds."""
-    return rec.latest_versions(tables.feed_records(spark, root))
+def latest_record_version(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Upsert all feeds into the current record table (one row per record id, the latest
+    delivered version) and return the new current table.
+
+    Without ``table`` the current table starts empty under a new folder in the shared
+    checkpoint location.
+    """
+    table = table or sess.new_work_dir(spark, "current-records")
+    return rec.upsert_current(spark, tables.feed_records(spark, root), table)
 
 
 LATEST_RECORD_VERSION_SQL = (

@@ -60,13 +60,6 @@ def count_failures(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = (
     return wide.select(*[col(b) for b in by], F.inline(entries))
 
 
-def any_failure(df: DataFrame, checks: Sequence[Check]) -> Column:
-    cond = F.lit(False)
-    for ch in checks:
-        cond = cond | ch.fails(df)
-    return cond
-
-
 def sample_failures(df: DataFrame, checks: Sequence[Check], keep: Sequence[str],
                     order_by: Sequence[str], k: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Up to ``k`` failing rows per group and check, the first ones by ``order_by``.

@@ -62,3 +62,20 @@ def merge_latest(current: DataFrame | None, updates: DataFrame, key: str = "reco
     """Upsert ``updates`` into ``current``: the latest version of every key of either."""
     combined = updates if current is None else current.unionByName(updates)
     return latest_versions(combined, key)
+
+
+def upsert_current(spark, updates: DataFrame, table: str, key: str = "record_id") -> DataFrame:
+    """Merge ``updates`` into the current table stored under ``table`` by ``key``.
+
+    Every merge writes a complete new version (``table/version=<n>``) next to the
+    previous ones, so a reader never sees a half-written table and a failed merge leaves
+    the last version current. Returns the new version, read back.
+    """
+    from feedqa.sinks import storage
+    versions = sorted(int(d.base_name.split("=", 1)[1]) for d in storage.list_dirs(table)
+                      if d.base_name.startswith("version=")) if storage.exists(table) else []
+    current = spark.read.parquet(f"{table}/version={versions[-1]}") if versions else None
+    merged = merge_latest(current, updates.select(*[col(c) for c in updates.columns]), key)
+    target = f"{table}/version={(versions[-1] + 1) if versions else 1}"
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -19,7 +19,7 @@ from feedqa.operators import counts
 from feedqa.operators.row_rules import Check, col
 from feedqa.plans import config as cfg
 from feedqa.plans.dataset_suite import resolve_name
-from feedqa.plans.report import ERROR, PASS, REPORT_COLUMNS, as_report
+from feedqa.plans.report import ERROR, PASS, as_report
 from feedqa.sinks.files import csv_writer
 
 ROW_RULES = (rules.NOT_NULL, rules.NUMERIC_PATTERN)
@@ -145,4 +145,3 @@ def run_suites(spark: SparkSession, records: DataFrame, column_rules: DataFrame,
     return report
 
 
-REPORT_WITH_SUITE = ("suite_name", *REPORT_COLUMNS)

@@ -27,13 +27,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/feedqa/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the shared root."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/feedqa/rdd-checkpoints")
-    return spark.sparkContext.getCheckpointDir()
-
-
 def build_session(app_name: str = "feedqa", master: str | None = None,
                   ui: bool = False) -> SparkSession:
     """A session with the settings the jobs are tuned for (AQE on, UTC times). The web

@@ -51,10 +51,17 @@ def test_samples_use_group_limit(spark, sf001):
 
 
 def test_latest_version_is_a_partial_aggregate(spark, sf001):
-    text = formatted(record_checks.latest_record_version(spark, sf001))
+    from feedqa import tables
+    from feedqa.operators import records
+    text = formatted(records.latest_versions(tables.feed_records(spark, sf001)))
     assert "partial_max" in text and "Window" not in text
 
 
+def test_top_values_limit_before_shuffle(spark, sf001):
+    text = formatted(record_checks.top_bad_values(spark, sf001))
+    assert "WindowGroupLimit" in text
+
+
 def test_file_join_broadcasts_checked_side(spark, sf001):
     text = formatted(landing.ragged_lines(spark, sf001))
     assert "BroadcastHashJoin" in text

@@ -3,6 +3,8 @@ first failures, and results do not depend on how the input is partitioned."""
 
 from __future__ import annotations
 
+import os
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -83,3 +85,17 @@ def test_early_exit_probe(spark):
     df = spark.createDataFrame([("a", None, "1", "x")] + [("a", "n", "1", "x")] * 50, SCHEMA)
     assert row_rules.has_failure(df, rules.NOT_NULL, "Name")
     assert not row_rules.has_failure(df, rules.NUMERIC_CAST, "Age")
+
+
+def test_upsert_keeps_latest_version(spark, scratch):
+    import datetime as dt
+    t = [dt.datetime(2023, 1, d) for d in (1, 2, 3)]
+    first = spark.createDataFrame([(1, 10, 2, "a", t[0]), (2, 10, 3, "b", None)],
+                                  "record_id long, file_id long, line_no int, v string, updated_at timestamp")
+    second = spark.createDataFrame([(1, 11, 2, "a2", t[1]), (2, 11, 5, "b2", None), (3, 11, 6, "c", t[2])],
+                                   first.schema)
+    rec.upsert_current(spark, first, f"{scratch}/current")
+    merged = rec.upsert_current(spark, second, f"{scratch}/current")
+    got = {r["record_id"]: r["v"] for r in merged.collect()}
+    assert got == {1: "a2", 2: "b2", 3: "c"}
+    assert sorted(os.listdir(f"{scratch}/current")) == ["version=1", "version=2"]
