@@ -119,9 +119,14 @@ FAILURE_SAMPLE_SQL = (
       "(PARTITION BY check_id ORDER BY file_id, line_no) <= 10")
 
 
-def failing_rows_with_rules(spark: SparkSession, root: str) -> DataFrame:
-    """Every row breaking an example rule, tagged with the rules it breaks."""
-    return rec.failing_rows_with_rules(tables.feed_records(spark, root))
+def failing_rows_with_rules(spark: SparkSession, root: str, table: str | None = None
+                            ) -> DataFrame:
+    """Every row breaking an example rule, tagged with the rules it breaks, written as
+    the quarantine table (Parquet under ``table``) and returned from it."""
+    table = table or sess.new_work_dir(spark, "quarantine")
+    rec.failing_rows_with_rules(tables.feed_records(spark, root)).write.mode(
+        "errorifexists").parquet(table)
+    return spark.read.parquet(table)
 
 
 FAILING_ROWS_WITH_RULES_SQL = (
@@ -131,9 +136,12 @@ FAILING_ROWS_WITH_RULES_SQL = (
     "FROM feed_records WHERE " + _EXAMPLE_FAILS_SQL)
 
 
-def clean_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Every row passing both example rules."""
-    return rec.clean_rows(tables.feed_records(spark, root))
+def clean_rows(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Every row passing both example rules, written as the delivery-ready table
+    (Parquet under ``table``) and returned from it."""
+    table = table or sess.new_work_dir(spark, "clean-rows")
+    rec.clean_rows(tables.feed_records(spark, root)).write.mode("errorifexists").parquet(table)
+    return spark.read.parquet(table)
 
 
 CLEAN_ROWS_SQL = f"SELECT * FROM feed_records WHERE NOT {_EXAMPLE_FAILS_SQL}"
