@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from feedqa.functions import rules
 from feedqa.operators import counts
+from feedqa.operators.joins import keep_keys
 from feedqa.operators.row_rules import Check, col
 from feedqa.plans import config as cfg
 from feedqa.plans.dataset_suite import resolve_name
@@ -135,6 +136,7 @@ def run_suites(spark: SparkSession, records: DataFrame, column_rules: DataFrame,
                order_by: Sequence[str] = ()) -> DataFrame:
     """Report for every suite of ``column_rules``; samples of failed row rules are
     written under ``sample_out/suite_name=<suite>/check_id=<column>_<rule>``."""
+    records = keep_keys(records, dataset_col, column_rules.select("dataset_name"))
     counts_df = column_counts(records, columns, dataset_col)
     report = suite_report(column_rules, counts_df, columns)
     if sample_out:

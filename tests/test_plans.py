@@ -65,3 +65,17 @@ def test_top_values_limit_before_shuffle(spark, sf001):
 def test_file_join_broadcasts_checked_side(spark, sf001):
     text = formatted(landing.ragged_lines(spark, sf001))
     assert "BroadcastHashJoin" in text
+
+
+def test_bounded_row_check_both_ways_agree(spark, sf001):
+    a = sorted(map(tuple, validation.check_min_rows_bounded(spark, sf001).collect()))
+    b = sorted(map(tuple, validation.check_min_rows_bounded(spark, sf001, early_stop=False).collect()))
+    assert a == b
+
+
+def test_suites_read_only_their_datasets(spark, sf001):
+    from feedqa.operators.joins import keep_keys
+    from feedqa import tables
+    records = tables.feed_records(spark, sf001)
+    kept = keep_keys(records, "dataset_name", tables.column_rules(spark, sf001).select("dataset_name"))
+    assert "In(dataset_name" in formatted(kept)
