@@ -11,6 +11,8 @@ from feedqa.operators import records as rec
 from feedqa.streaming import feeds as streams
 from feedqa.tables import RECORDS_SCHEMA
 
+# Feed records made up for the test: every fifth Name is NULL, Ages cycle through
+# valid, invalid, empty, NULL and padded values.
 ROWS = [(i, "a" if i % 3 else "b", i // 4, i, None if i % 5 == 0 else f"n{i}",
          ["42", "abc", "", None, " 7 "][i % 5], "addr", 3, None) for i in range(40)]
 
