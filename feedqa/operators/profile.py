@@ -16,31 +16,29 @@ def column_value_profile(records: DataFrame, columns: Sequence[str] = PEOPLE_COL
                          by: str = "dataset_name") -> DataFrame:
     """Nulls, empties, blanks, non-numeric and distinct values per group and column.
 
-    Counts come from one aggregate. Distinct values are counted exactly: the records
-    are unpivoted to (group, column, value) and de-duplicated with a shuffle on all
-    three, so no group's values are ever gathered in one task.
+    One scan: the records are unpivoted to (group, column, value) and counted per
+    distinct value (partial aggregation before the shuffle, so repeated values are
+    combined on the map side and a hot group is spread over many reducers by its
+    values). The value checks then run once per distinct value, and a second, small
+    aggregate sums the per-value counts into the profile.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for c in columns:
-        v = col(c)
-        aggs += [F.count_if(v.isNull()).alias(f"{c}__nulls"),
-                 F.count_if(v == F.lit("")).alias(f"{c}__empties"),
-                 F.count_if(rules.blank_text(v)).alias(f"{c}__blanks"),
-                 F.count_if(v.isNotNull() & rules.numeric_cast_fails(v)).alias(f"{c}__non_numeric")]
-    counts = records.groupBy(col(by)).agg(*aggs)
-    long_counts = counts.select(col(by), "rows", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 *[F.col(f"{c}__{m}").alias(m) for m in ("nulls", "empties", "blanks", "non_numeric")])
-        for c in columns])))
     values = records.select(col(by), F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), col(c).alias("value")) for c in columns])))
-    distinct = (values.filter(F.col("value").isNotNull()).distinct()
-                .groupBy(col(by), "column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
-    return (long_counts.join(distinct, [by, "column_name"], "left")
-            .select(col(by), "column_name",
-                    *[F.col(m).cast("bigint") for m in ("rows", "nulls", "empties", "blanks",
-                                                       "non_numeric")],
-                    F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
+    per_value = values.groupBy(col(by), "column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    v = F.col("value")
+    n = F.col("n")
+
+    def total(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
+    return per_value.groupBy(col(by), "column_name").agg(
+        F.sum(n).cast("bigint").alias("rows"),
+        total(v.isNull()).alias("nulls"),
+        total(v == F.lit("")).alias("empties"),
+        total(rules.blank_text(v)).alias("blanks"),
+        total(v.isNotNull() & rules.numeric_cast_fails(v)).alias("non_numeric"),
+        F.count(v).cast("bigint").alias("distinct_values"))
 
 
 def top_bad_values(records: DataFrame, column: str = "Age", k: int = 5,
