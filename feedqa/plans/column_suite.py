@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedqa.functions import rules
@@ -19,7 +19,7 @@ from feedqa.operators import counts
 from feedqa.operators.joins import keep_keys
 from feedqa.operators.row_rules import Check, col
 from feedqa.plans import config as cfg
-from feedqa.plans.dataset_suite import resolve_name
+from feedqa.plans.dataset_suite import resolve_name, resolve_name_sql, sql_name, sql_text
 from feedqa.plans.report import ERROR, PASS, as_report
 from feedqa.sinks.files import csv_writer
 
@@ -41,14 +41,12 @@ def column_counts(records: DataFrame, columns: Sequence[str], dataset_col: str)
     return records.groupBy(col(dataset_col).alias("dataset")).agg(*aggs)
 
 
-def _observed_row_rule(columns: Sequence[str]) -> Column:
-    expr = None
-    for rule in ROW_RULES:
-        for c in columns:
-            cond = (F.col("rule") == rule) & (F.col("target") == c)
-            value = F.coalesce(F.col(_count_name(rule, c)), F.lit(0))
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr
+def _row_failures_sql(columns: Sequence[str]) -> str:
+    whens = " ".join(
+        f"WHEN rule = {sql_text(rule)} AND target = {sql_text(c)} "
+        f"THEN coalesce({sql_name(_count_name(rule, c))}, 0)"
+        for rule in ROW_RULES for c in columns)
+    return f"(CASE {whens} END)" if whens else "CAST(NULL AS BIGINT)"
 
 
 def suite_report(column_rules: DataFrame, counts_df: DataFrame, columns: Sequence[str]
@@ -56,45 +54,44 @@ def suite_report(column_rules: DataFrame, counts_df: DataFrame, columns: Sequenc
     """Report rows per suite (``suite_name`` plus the report columns).
 
     A suite listing a rule name that is not known gives a single ``ERROR`` row naming
-    the smallest such rule and the smallest column listing it.
+    the smallest such rule and the smallest column listing it. The outcome logic is a
+    few SQL expressions over the small table of rules joined with per-dataset counts.
     """
     expanded = cfg.expand_column_rules(column_rules)
     params = cfg.suite_parameters(column_rules)
     unknown = (expanded.filter(~F.col("known"))
                .groupBy("suite_name").agg(F.min(F.struct("rule", "column_name")).alias("__u"))
                .join(params.select("suite_name", "dataset_name"), "suite_name")
-               .select("suite_name", F.col("dataset_name").alias("dataset"),
-                       F.col("__u.rule").alias("rule"), F.col("__u.column_name").alias("column_name"),
-                       F.lit(ERROR).alias("status"), F.lit(None).cast("bigint").alias("observed"),
-                       F.lit(None).cast("bigint").alias("expected"),
-                       F.lit("unknown rule name").alias("message")))
+               .selectExpr("suite_name", "dataset_name AS dataset", "__u.rule AS rule",
+                           "__u.column_name AS column_name", f"{sql_text(ERROR)} AS status",
+                           "CAST(NULL AS BIGINT) AS observed", "CAST(NULL AS BIGINT) AS expected",
+                           "'unknown rule name' AS message"))
+    width = len(columns)
+    row_rule = f"rule IN ({', '.join(sql_text(r) for r in ROW_RULES)})"
+    missing = f"({row_rule} AND target IS NULL)"
+    fails = _row_failures_sql(columns)
+    rows = "coalesce(__rows, 0)"
+    ok = (f"(CASE WHEN rule = 'column_count' THEN parameter = {width} "
+          f"WHEN rule = 'min_row_count' THEN {rows} > parameter ELSE {fails} = 0 END)")
     known = (expanded.join(unknown.select("suite_name"), "suite_name", "left_anti")
-             .join(params.select("suite_name", F.col("dataset_name").alias("dataset")), "suite_name")
-             .withColumn("target", resolve_name(F.col("column_name"), columns))
+             .join(params.selectExpr("suite_name", "dataset_name AS dataset"), "suite_name")
+             .select("*", F.expr(resolve_name_sql("column_name", columns)).alias("target"))
              .join(counts_df, "dataset", "left"))
-    rows = F.coalesce(F.col("__rows"), F.lit(0))
-    is_row_rule = F.col("rule").isin(*ROW_RULES)
-    missing_column = is_row_rule & F.col("target").isNull()
-    observed = (F.when(missing_column, F.lit(None))
-                .when(F.col("rule") == "column_count", F.lit(len(columns)))
-                .when(F.col("rule") == "min_row_count", F.least(rows, F.col("parameter") + 1))
-                .otherwise(_observed_row_rule(columns))).cast("bigint")
-    expected = F.when(is_row_rule, F.lit(0)).otherwise(F.col("parameter")).cast("bigint")
-    ok = (F.when(F.col("rule") == "column_count", F.lit(len(columns)) == F.col("parameter"))
-          .when(F.col("rule") == "min_row_count", rows > F.col("parameter"))
-          .otherwise(_observed_row_rule(columns) == 0))
-    status = F.when(missing_column, F.lit(ERROR)).when(ok, F.lit(PASS)).otherwise(F.lit("FAIL"))
-    message = (F.when(missing_column, F.format_string("column %s not found", F.col("column_name")))
-               .when(ok, F.lit(None).cast("string"))
-               .when(F.col("rule") == "column_count", F.format_string(
-                   "Expected %d columns but found %d", F.col("parameter"), F.lit(len(columns))))
-               .when(F.col("rule") == "min_row_count", F.format_string(
-                   "Expected more than %d rows", F.col("parameter")))
-               .when(F.col("rule") == rules.NOT_NULL, F.lit("Null values."))
-               .otherwise(F.lit("Non-numeric values.")))
-    evaluated = known.select("suite_name", "dataset", "rule", "column_name", status.alias("status"),
-                             observed.alias("observed"), expected.alias("expected"),
-                             message.alias("message"))
+    evaluated = known.selectExpr(
+        "suite_name", "dataset", "rule", "column_name",
+        f"CASE WHEN {missing} THEN {sql_text(ERROR)} WHEN {ok} THEN {sql_text(PASS)} "
+        "ELSE 'FAIL' END AS status",
+        f"CAST(CASE WHEN {missing} THEN NULL WHEN rule = 'column_count' THEN {width} "
+        f"WHEN rule = 'min_row_count' THEN least({rows}, parameter + 1) ELSE {fails} END "
+        "AS BIGINT) AS observed",
+        f"CAST(CASE WHEN {row_rule} THEN 0 ELSE parameter END AS BIGINT) AS expected",
+        f"CASE WHEN {missing} THEN format_string('column %s not found', column_name) "
+        f"WHEN {ok} THEN CAST(NULL AS STRING) "
+        f"WHEN rule = 'column_count' THEN format_string('Expected %d columns but found %d', "
+        f"parameter, {width}) "
+        "WHEN rule = 'min_row_count' THEN format_string('Expected more than %d rows', parameter) "
+        f"WHEN rule = {sql_text(rules.NOT_NULL)} THEN 'Null values.' "
+        "ELSE 'Non-numeric values.' END AS message")
     return as_report(evaluated.unionByName(unknown), "suite_name")
 
 
