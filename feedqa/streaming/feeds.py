@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedqa.operators import records as rec
 from feedqa.session import ship_self
-from feedqa.sinks import archive
+from feedqa.sinks import archive, storage
 from feedqa.tables import FILES_SCHEMA, RECORDS_SCHEMA
 
 QUARANTINE, CLEAN = "quarantine", "clean"
@@ -117,12 +117,18 @@ def archive_stream(spark: SparkSession, source: str, archive_folder: str, run_da
         objects = latest.select("source_path", "landed_at",
                                 locate(F.col("source_path")).alias("location"))
         planned = archive.archive_targets(objects, archive_folder, run_date).withColumn(
-            "target_location", locate(F.col("target_path")))
-        copied = (planned.select("source_path", "location", "target_path", "target_location")
+            "target_location", locate(F.col("target_path"))).persist()
+        scratch = archive.scratch_for(spark, archive_folder, locate)
+        copied = (planned.select("source_path", "location", "target_path", "target_location",
+                                 F.lit(scratch).alias("scratch"))
                   .repartition("target_path")
                   .mapInPandas(archive.copy_objects, archive.MANIFEST_SCHEMA))
-        (copied.join(planned.select("source_path", "landed_at"), "source_path")
-         .write.mode("overwrite").parquet(f"{manifests}/batch_id={batch_id}"))
+        try:
+            (copied.join(planned.select("source_path", "landed_at"), "source_path")
+             .write.mode("overwrite").parquet(f"{manifests}/batch_id={batch_id}"))
+        finally:
+            storage.remove_own_dir(scratch)
+            planned.unpersist()
 
     writer = landings.writeStream.foreachBatch(copy_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
