@@ -176,8 +176,15 @@ def read_per_delimiter(spark: SparkSession, files: DataFrame, columns: Sequence[
     return rows.join(ids, "__file").select("file_id", *columns)
 
 
+# Characters a file URI path quotes, as Spark's file metadata shows paths ("%" first).
+_URI_QUOTED = ("%", " ", '"', "#", "<", ">", "?", "[", "\\", "]", "^", "`", "{", "|", "}")
+
+
 def file_uri(location):
-    """The form Spark's file metadata gives a local or remote path: a URI with a single
-    slash after ``file:`` and percent-encoded blanks."""
+    """The form Spark's file metadata gives a path: a ``file:`` URI for local paths, with
+    the characters URIs do not allow in a path percent-encoded (non-ASCII kept)."""
     uri = F.when(location.startswith("/"), F.concat(F.lit("file:"), location)).otherwise(location)
-    return F.replace(F.replace(uri, F.lit("file:///"), F.lit("file:/")), F.lit(" "), F.lit("%20"))
+    uri = F.replace(uri, F.lit("file:///"), F.lit("file:/"))
+    for ch in _URI_QUOTED:
+        uri = F.replace(uri, F.lit(ch), F.lit("%{:02X}".format(ord(ch))))
+    return uri

@@ -62,3 +62,11 @@ def test_text_and_inferred(spark, scratch):
     types = dict(inferred.dtypes)
     assert types["id"] == "bigint" and types["amount"] == "double" and types["flag"] == "boolean"
     assert inferred.filter(F.col("id") == 7).count() == 1
+
+
+def test_per_delimiter_matches_files_with_odd_names(spark, scratch):
+    a = write(f"{scratch}/odd names/a b#1%.csv", "Name,Age,Address\nA,1,x\n")
+    b = write(f"{scratch}/odd names/é|2.csv", "Name|Age|Address\nB|2|y\n")
+    files = spark.createDataFrame([(1, a, ","), (2, b, "|")], "file_id long, location string, delimiter string")
+    got = sorted(map(tuple, csv_source.read_per_delimiter(spark, files, ["Name", "Age", "Address"]).collect()))
+    assert got == [(1, "A", "1", "x"), (2, "B", "2", "y")]
