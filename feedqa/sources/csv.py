@@ -38,6 +38,13 @@ LOSSLESS_READ = {**LOSSLESS, "multiLine": "true", "mode": "FAILFAST"}
 FEED_READ = {"quote": '"', "escape": '"', "multiLine": "true"}
 
 
+def literal_path(path: str) -> str:
+    """A path Spark reads as exactly that file, with glob characters escaped."""
+    for ch in "\\[]{}*?":
+        path = path.replace(ch, "\\" + ch)
+    return path
+
+
 def text_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
@@ -107,7 +114,8 @@ def read_by_header_name(spark: SparkSession, files: DataFrame, wanted: Sequence[
             continue
         positional = [f"_c{i}" for i in range(len(header))]
         df = (spark.read.options(**FEED_READ).option("header", "true").option("sep", sep)
-              .options(**options).schema(text_schema(positional)).csv(sorted(g["locations"])))
+              .options(**options).schema(text_schema(positional))
+              .csv([literal_path(p) for p in sorted(g["locations"])]))
         pos = _header_positions(header, wanted)
         parts.append(df.select(*[
             (F.col(positional[p]) if p is not None else F.lit(None).cast("string")).alias(w)
@@ -163,7 +171,7 @@ def read_per_delimiter(spark: SparkSession, files: DataFrame, columns: Sequence[
     for g in groups:
         df = (spark.read.options(**FEED_READ).option("header", "true").option("sep", g["delimiter"])
               .option("enforceSchema", "false").options(**options)
-              .schema(text_schema(columns)).csv(sorted(g["locations"]))
+              .schema(text_schema(columns)).csv([literal_path(p) for p in sorted(g["locations"])])
               .select("*", F.col("_metadata.file_path").alias("__file")))
         parts.append(df)
     if not parts:

@@ -70,3 +70,10 @@ def test_per_delimiter_matches_files_with_odd_names(spark, scratch):
     files = spark.createDataFrame([(1, a, ","), (2, b, "|")], "file_id long, location string, delimiter string")
     got = sorted(map(tuple, csv_source.read_per_delimiter(spark, files, ["Name", "Age", "Address"]).collect()))
     assert got == [(1, "A", "1", "x"), (2, "B", "2", "y")]
+
+
+def test_file_lists_are_read_literally(spark, scratch):
+    a = write(f"{scratch}/g/c[1]{{x}}.csv", "Name,Age,Address\nA,1,x\n")
+    files = spark.createDataFrame([(1, a, ",")], "file_id long, location string, delimiter string")
+    got = [tuple(r) for r in csv_source.read_per_delimiter(spark, files, ["Name", "Age", "Address"]).collect()]
+    assert got == [(1, "A", "1", "x")]
