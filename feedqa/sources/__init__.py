@@ -1,0 +1 @@
+"""Readers: CSV feeds in several layouts, partitioned JDBC tables and SQL over views."""
