@@ -107,7 +107,7 @@ def failure_sample(spark: SparkSession, root: str, dataset: str = EXAMPLE_DATASE
     records = _dataset_rows(spark, root, dataset)
     checks = counts.all_checks(records, _ROW_RULES, PEOPLE_COLUMNS)
     return counts.sample_failures(records, checks, keep=["file_id", "line_no", *PEOPLE_COLUMNS],
-                                  order_by=["file_id", "line_no"], k=k)
+                                  order_by=["file_id", "line_no"], k=k, coarse_key="file_id")
 
 
 FAILURE_SAMPLE_SQL = (

@@ -104,8 +104,9 @@ def failure_samples(records: DataFrame, report: DataFrame, columns: Sequence[str
     column as the suite wrote it.
     """
     checks = [Check(rule, c, c) for rule in ROW_RULES for c in columns]
+    coarse = order_by[0] if order_by and order_by[0] == "file_id" else None
     sampled = counts.sample_failures(records, checks, keep=list(dict.fromkeys([*columns, *order_by])),
-                                     order_by=order_by, k=k, by=[dataset_col])
+                                     order_by=order_by, k=k, by=[dataset_col], coarse_key=coarse)
     failed = (report.filter((F.col("status") == "FAIL") & F.col("rule").isin(*ROW_RULES))
               .select("suite_name", "dataset", "rule", "column_name",
                       resolve_name(F.col("column_name"), columns).alias("__target")))
