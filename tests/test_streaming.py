@@ -48,3 +48,18 @@ def test_quarantine_and_counts_survive_restart(spark, scratch):
         F.count("*").alias("rows"), F.count_if(F.col("Name").isNull() | (F.col("Name") == "")).alias("n"),
         F.count_if(~F.col("Age").rlike(r"^\s*[0-9]+\s*$") | F.col("Age").isNull()).alias("a")).collect()}
     assert counts == want
+
+
+def test_counts_do_not_depend_on_batching(spark, scratch):
+    source = f"{scratch}/source"
+    os.makedirs(source)
+    for i in range(4):
+        land(spark, ROWS[i * 10:(i + 1) * 10], source, f"b{i}")
+    results = []
+    for per_trigger in (1, None):
+        out = f"{scratch}/counts-{per_trigger}"
+        streams.landing_counts_stream(spark, source, out, f"{scratch}/ck-{per_trigger}",
+                                      max_files_per_trigger=per_trigger).awaitTermination()
+        results.append(sorted(map(tuple, streams.read_latest_counts(spark, out).collect())))
+    assert results[0] == results[1]
+    assert sum(r[1] for r in results[0]) == len(ROWS)
