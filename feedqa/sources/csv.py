@@ -54,19 +54,20 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str], sep: str = ","
                   multi_line: bool = True, **options: str) -> DataFrame:
     """Read CSV with a header, keeping every value as text.
 
-    With ``columns`` the schema is given and each file's header must name exactly those
-    columns in that order (``enforceSchema`` off), so a file with another header fails
-    instead of being misread by position. Without ``columns`` the first header found
-    names the columns. Empty fields read as NULL, as Spark's reader does by default.
+    With ``columns`` the schema is given; without, the first header found names the
+    columns. Either way every file's header must match (``enforceSchema`` off), so a
+    file whose header differs fails the read instead of being misread by position (use
+    ``read_by_header_name`` for landings with mixed headers). Empty fields read as NULL,
+    as Spark's reader does by default.
 
     Quoted fields may span lines (``multi_line``), which makes each file one task; feeds
     known to have no embedded line breaks can turn it off so large files are split.
     """
     reader = (spark.read.options(**FEED_READ).option("header", "true").option("sep", sep)
-              .option("multiLine", str(multi_line).lower())
+              .option("multiLine", str(multi_line).lower()).option("enforceSchema", "false")
               .option("recursiveFileLookup", str(recursive).lower()).options(**options))
     if columns is not None:
-        reader = reader.schema(text_schema(columns)).option("enforceSchema", "false")
+        reader = reader.schema(text_schema(columns))
     return reader.csv(list(path) if not isinstance(path, str) else path)
 
 

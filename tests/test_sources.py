@@ -51,6 +51,8 @@ def test_misaligned_header_is_refused(spark, scratch):
     df = csv_source.read_csv_text(spark, f"{scratch}/m", columns=["Name", "Age", "Address"])
     with pytest.raises(Exception):
         df.collect()
+    with pytest.raises(Exception):
+        csv_source.read_csv_text(spark, f"{scratch}/m").collect()
 
 
 def test_text_and_inferred(spark, scratch):
