@@ -149,7 +149,7 @@ def sniff_headers(spark: SparkSession, files: DataFrame, sep: str = ",") -> Data
             for location in pdf["location"]:
                 fs, p = pafs.FileSystem.from_uri(location)
                 with fs.open_input_stream(p) as stream:
-                    text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
+                    text = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
                     record = next(csv.reader(text, delimiter=sep), [])
                 headers.append(record)
             yield pd.DataFrame({"location": pdf["location"], "header": headers})
