@@ -83,15 +83,28 @@ VIOLATION_COUNTS_SQL = "\nUNION ALL\n".join(
     for r in _ROW_RULES for c in PEOPLE_COLUMNS)
 
 
-def any_violation(spark: SparkSession, root: str) -> DataFrame:
+def any_violation(spark: SparkSession, root: str, early_stop: bool = True) -> DataFrame:
     """Whether any row of each dataset breaks an example rule.
 
-    For many datasets one pass is cheaper than probing each one; ``has_failure`` on a
-    single table stops at the first failing row.
+    With ``early_stop`` the dataset names are listed from their column alone, then each
+    dataset is probed for one failing row with ``take(1)`` (dataset filter pushed into
+    the scan, partitions read incrementally), a few probes at a time: a dataset with
+    failures is answered after reading a small part of it. Without it, one pass over
+    the rows answers every dataset, which is cheaper when most datasets are clean.
     """
     records = tables.feed_records(spark, root)
-    return records.groupBy("dataset_name").agg(
-        F.bool_or(rec.breaks_example_rules()).alias("has_violation"))
+    if not early_stop:
+        return records.groupBy("dataset_name").agg(
+            F.bool_or(rec.breaks_example_rules()).alias("has_violation"))
+    names = [r[0] for r in records.select("dataset_name").distinct().collect()]
+    failing = records.filter(rec.breaks_example_rules())
+
+    def probe(name: str) -> tuple[str, bool]:
+        hit = failing.filter(F.col("dataset_name") == F.lit(name)).select(F.lit(1)).take(1)
+        return name, bool(hit)
+
+    answers = row_rules.probe_each(names, probe)
+    return spark.createDataFrame(answers, "dataset_name string, has_violation boolean")
 
 
 _EXAMPLE_FAILS_SQL = (f"({_sql_fails(rules.MANDATORY, 'Name')} OR "

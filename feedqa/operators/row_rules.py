@@ -98,3 +98,17 @@ def check_numeric_pattern(df: DataFrame, column: str) -> DataFrame:
 def has_failure(df: DataFrame, rule: str, column: str) -> bool:
     """Whether any row fails; stops at the first failing row."""
     return len(failing_rows(df, rule, column).limit(1).take(1)) > 0
+
+
+def probe_each(values, probe, parallelism: int = 8) -> list:
+    """Run ``probe(value)`` for every value, several Spark jobs at a time.
+
+    Each probe is a small job that stops early (``take``); running them from a few
+    threads keeps the cluster busy while each one scans only what it needs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    values = list(values)
+    if not values:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(values)))) as pool:
+        return list(pool.map(probe, values))

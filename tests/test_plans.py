@@ -79,3 +79,9 @@ def test_suites_read_only_their_datasets(spark, sf001):
     records = tables.feed_records(spark, sf001)
     kept = keep_keys(records, "dataset_name", tables.column_rules(spark, sf001).select("dataset_name"))
     assert "In(dataset_name" in formatted(kept)
+
+
+def test_any_violation_both_ways_agree(spark, sf001):
+    a = sorted(map(tuple, record_checks.any_violation(spark, sf001).collect()))
+    b = sorted(map(tuple, record_checks.any_violation(spark, sf001, early_stop=False).collect()))
+    assert a == b
