@@ -93,10 +93,14 @@ def landing_counts_stream(spark: SparkSession, source: str, output: str, checkpo
 
 
 def read_latest_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The counts stored by the latest completed micro-batch."""
-    stored = spark.read.parquet(output)
-    latest = stored.agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(latest, "batch_id").drop("batch_id")
+    """The counts stored by the latest micro-batch whose write completed (its folder
+    has the commit marker), so a batch cut short by a failure is never read."""
+    done = [int(d.base_name.split("=", 1)[1]) for d in storage.list_dirs(output)
+            if d.base_name.startswith("batch_id=")
+            and storage.exists(f"{output.rstrip('/')}/{d.base_name}/_SUCCESS")]
+    if not done:
+        raise FileNotFoundError(f"no completed batch under {output}")
+    return spark.read.parquet(f"{output.rstrip('/')}/batch_id={max(done)}")
 
 
 def archive_stream(spark: SparkSession, source: str, archive_folder: str, run_date: dt.date,
