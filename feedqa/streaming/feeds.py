@@ -95,12 +95,10 @@ def landing_counts_stream(spark: SparkSession, source: str, output: str, checkpo
 def read_latest_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts stored by the latest micro-batch whose write completed (its folder
     has the commit marker), so a batch cut short by a failure is never read."""
-    done = [int(d.base_name.split("=", 1)[1]) for d in storage.list_dirs(output)
-            if d.base_name.startswith("batch_id=")
-            and storage.exists(f"{output.rstrip('/')}/{d.base_name}/_SUCCESS")]
+    done = _completed_batches(output)
     if not done:
         raise FileNotFoundError(f"no completed batch under {output}")
-    return spark.read.parquet(f"{output.rstrip('/')}/batch_id={max(done)}")
+    return spark.read.parquet(max(done, key=lambda p: int(p.rsplit("=", 1)[1])))
 
 
 def archive_stream(spark: SparkSession, source: str, archive_folder: str, run_date: dt.date,
@@ -138,9 +136,15 @@ def archive_stream(spark: SparkSession, source: str, archive_folder: str, run_da
     return _trigger(writer, available_now).start()
 
 
+def _completed_batches(folder: str) -> list[str]:
+    return [f"{folder.rstrip('/')}/{d.base_name}" for d in storage.list_dirs(folder)
+            if d.base_name.startswith("batch_id=")
+            and storage.exists(f"{folder.rstrip('/')}/{d.base_name}/_SUCCESS")]
+
+
 def read_archive_manifest(spark: SparkSession, manifests: str) -> DataFrame:
-    """One row per archived path: its latest copy."""
-    stored = spark.read.parquet(manifests)
+    """One row per archived path: its latest copy (completed batches only)."""
+    stored = spark.read.option("basePath", manifests).parquet(*_completed_batches(manifests))
     latest = F.max(F.struct("landed_at", "batch_id", "target_path", "bytes")).alias("__l")
     return (stored.groupBy("source_path").agg(latest)
             .select("source_path", "__l.target_path", "__l.bytes"))
