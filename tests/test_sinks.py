@@ -80,3 +80,11 @@ def test_archive_folder_without_trailing_slash(spark):
     objects = spark.createDataFrame([("s3://b/landing/x/a.csv",), ("s3://b/landing/x/",)], "source_path string")
     got = [r["target_path"] for r in archive.archive_targets(objects, "s3://arch/keep", dt.date(2023, 8, 31)).collect()]
     assert got == ["s3://arch/keep/landing/x/a_20230831.csv"]
+
+
+def test_delivery_bytes(spark, scratch):
+    # Made-up values: NULL, empty, a pipe, a quote and a line break.
+    df = spark.createDataFrame([(None, "", "a|b"), ('q"', "x\ny", " s ")], "a string, b string, c string")
+    path = sinks.write_single_file(df.coalesce(1), f"{scratch}/b", "f.csv", sep="|")
+    data = open(path, "rb").read().decode("utf-8")
+    assert data == '\\N|""|"a|b"\n"q"""|"x\ny"| s \n'
