@@ -55,8 +55,12 @@ def deliver_changes(spark: SparkSession, table: DataFrame, state_dir: str, deliv
     a stop replaces its own earlier file instead of delivering the rows twice.
     """
     start = stored_watermark(spark, state_dir) or initial_watermark
-    changes = table.withColumn("change_time", change_time()).filter(
-        (F.col("change_time") > F.lit(start)) & (F.col("change_time") <= F.lit(cutoff)))
+    # The same condition as "start < change_time <= cutoff", spelled with plain
+    # comparisons so that a database source evaluates it (JDBC pushes these down).
+    upd, cre = F.col("updated_at"), F.col("created_at")
+    window = (((upd > F.lit(start)) & (upd <= F.lit(cutoff)))
+              | (upd.isNull() & (cre > F.lit(start)) & (cre <= F.lit(cutoff))))
+    changes = table.filter(window).withColumn("change_time", change_time())
     return write_single_file(changes, delivery_dir, f"changes_from_{_stamp(start)}.csv", sep=PIPE)
 
 
