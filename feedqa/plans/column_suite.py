@@ -30,27 +30,39 @@ def _count_name(rule: str, column: str) -> str:
     return f"__{rule}__{column}"
 
 
-def column_counts(records: DataFrame, columns: Sequence[str], dataset_col: str) -> DataFrame:
-    """Rows and failures of both column-form row rules per dataset and column."""
+def all_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
+    return [(rule, c) for rule in ROW_RULES for c in columns]
+
+
+def used_pairs(column_rules: DataFrame, columns: Sequence[str]) -> list[tuple[str, str]]:
+    """The (row rule, table column) pairs some suite lists (read from the small config)."""
+    listed = (cfg.expand_column_rules(column_rules).filter(F.col("rule").isin(*ROW_RULES))
+              .select("rule", F.expr(resolve_name_sql("column_name", columns)).alias("target"))
+              .distinct().collect())
+    return sorted({(r["rule"], r["target"]) for r in listed if r["target"] is not None})
+
+
+def column_counts(records: DataFrame, columns: Sequence[str], dataset_col: str,
+                  pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """Rows and failures of the column-form row rules per dataset: one aggregate over
+    the (rule, column) ``pairs`` (by default both rules on every column)."""
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in columns:
-        dtype = records.schema[c].dataType
-        aggs.append(F.count_if(rules.not_null_fails(col(c))).alias(_count_name(rules.NOT_NULL, c)))
-        aggs.append(F.count_if(rules.numeric_pattern_fails(col(c), dtype))
-                    .alias(_count_name(rules.NUMERIC_PATTERN, c)))
+    for rule, c in (all_pairs(columns) if pairs is None else pairs):
+        fails = rules.rule_fails(rule, col(c), records.schema[c].dataType)
+        aggs.append(F.count_if(fails).alias(_count_name(rule, c)))
     return records.groupBy(col(dataset_col).alias("dataset")).agg(*aggs)
 
 
-def _row_failures_sql(columns: Sequence[str]) -> str:
+def _row_failures_sql(pairs: Sequence[tuple[str, str]]) -> str:
     whens = " ".join(
         f"WHEN rule = {sql_text(rule)} AND target = {sql_text(c)} "
         f"THEN coalesce({sql_name(_count_name(rule, c))}, 0)"
-        for rule in ROW_RULES for c in columns)
+        for rule, c in pairs)
     return f"(CASE {whens} END)" if whens else "CAST(NULL AS BIGINT)"
 
 
-def suite_report(column_rules: DataFrame, counts_df: DataFrame, columns: Sequence[str]
-                 ) -> DataFrame:
+def suite_report(column_rules: DataFrame, counts_df: DataFrame, columns: Sequence[str],
+                 pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Report rows per suite (``suite_name`` plus the report columns).
 
     A suite listing a rule name that is not known gives a single ``ERROR`` row naming
@@ -69,7 +81,7 @@ def suite_report(column_rules: DataFrame, counts_df: DataFrame, columns: Sequenc
     width = len(columns)
     row_rule = f"rule IN ({', '.join(sql_text(r) for r in ROW_RULES)})"
     missing = f"({row_rule} AND target IS NULL)"
-    fails = _row_failures_sql(columns)
+    fails = _row_failures_sql(all_pairs(columns) if pairs is None else pairs)
     rows = "coalesce(__rows, 0)"
     ok = (f"(CASE WHEN rule = 'column_count' THEN parameter = {width} "
           f"WHEN rule = 'min_row_count' THEN {rows} > parameter ELSE {fails} = 0 END)")
@@ -96,14 +108,15 @@ def suite_report(column_rules: DataFrame, counts_df: DataFrame, columns: Sequenc
 
 
 def failure_samples(records: DataFrame, report: DataFrame, columns: Sequence[str],
-                    dataset_col: str, order_by: Sequence[str], k: int = 10) -> DataFrame:
+                    dataset_col: str, order_by: Sequence[str], k: int = 10,
+                    pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Up to ``k`` failing rows for every failed row rule of every suite.
 
     Samples are drawn once per dataset and check (a group limit before the shuffle),
     then attached to the suites whose rule failed, labelled ``<column>_<rule>`` with the
     column as the suite wrote it.
     """
-    checks = [Check(rule, c, c) for rule in ROW_RULES for c in columns]
+    checks = [Check(rule, c, c) for rule, c in (all_pairs(columns) if pairs is None else pairs)]
     coarse = order_by[0] if order_by and order_by[0] == "file_id" else None
     sampled = counts.sample_failures(records, checks, keep=list(dict.fromkeys([*columns, *order_by])),
                                      order_by=order_by, k=k, by=[dataset_col], coarse_key=coarse)
@@ -135,12 +148,13 @@ def run_suites(spark: SparkSession, records: DataFrame, column_rules: DataFrame,
     """Report for every suite of ``column_rules``; samples of failed row rules are
     written under ``sample_out/suite_name=<suite>/check_id=<column>_<rule>``."""
     records = keep_keys(records, dataset_col, column_rules.select("dataset_name"))
-    counts_df = column_counts(records, columns, dataset_col)
-    report = suite_report(column_rules, counts_df, columns)
+    pairs = used_pairs(column_rules, columns)
+    counts_df = column_counts(records, columns, dataset_col, pairs)
+    report = suite_report(column_rules, counts_df, columns, pairs)
     if sample_out:
         report = report.persist()
         samples = failure_samples(records, report, columns, dataset_col,
-                                  list(order_by) or list(columns))
+                                  list(order_by) or list(columns), pairs=pairs)
         write_samples(samples, sample_out, ["suite_name", "check_id"], columns)
     return report
 
