@@ -63,6 +63,10 @@ def ship_package(spark: SparkSession, package) -> None:
     name = package.__name__
     if (app, name) in _SHIPPED:
         return
+    submitted = spark.sparkContext.getConf().get("spark.submit.pyFiles", "") or ""
+    if any(part.rsplit("/", 1)[-1].startswith(name) for part in submitted.split(",") if part):
+        _SHIPPED.add((app, name))
+        return
     base = os.path.dirname(os.path.abspath(package.__file__))
     parent = os.path.dirname(base)
     buf = io.BytesIO()
