@@ -152,7 +152,7 @@ def run_suites(spark: SparkSession, records: DataFrame, column_rules: DataFrame,
     counts_df = column_counts(records, columns, dataset_col, pairs)
     report = suite_report(column_rules, counts_df, columns, pairs)
     if sample_out:
-        report = report.persist()
+        report = report.coalesce(1).persist()
         samples = failure_samples(records, report, columns, dataset_col,
                                   list(order_by) or list(columns), pairs=pairs)
         write_samples(samples, sample_out, ["suite_name", "check_id"], columns)

@@ -119,7 +119,7 @@ def archive_stream(spark: SparkSession, source: str, archive_folder: str, run_da
         objects = latest.select("source_path", "landed_at",
                                 locate(F.col("source_path")).alias("location"))
         planned = archive.archive_targets(objects, archive_folder, run_date).withColumn(
-            "target_location", locate(F.col("target_path"))).persist()
+            "target_location", locate(F.col("target_path"))).coalesce(1).persist()
         scratch = archive.scratch_for(spark, archive_folder, locate)
         copied = (planned.select("source_path", "location", "target_path", "target_location",
                                  F.lit(scratch).alias("scratch"))
