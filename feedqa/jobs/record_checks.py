@@ -83,14 +83,14 @@ VIOLATION_COUNTS_SQL = "\nUNION ALL\n".join(
     for r in _ROW_RULES for c in PEOPLE_COLUMNS)
 
 
-def any_violation(spark: SparkSession, root: str, early_stop: bool = True) -> DataFrame:
+def any_violation(spark: SparkSession, root: str, early_stop: bool = False) -> DataFrame:
     """Whether any row of each dataset breaks an example rule.
 
     With ``early_stop`` the dataset names are listed from their column alone, then each
     dataset is probed for one failing row with ``take(1)`` (dataset filter pushed into
     the scan, partitions read incrementally), a few probes at a time: a dataset with
     failures is answered after reading a small part of it. Without it, one pass over
-    the rows answers every dataset, which is cheaper when most datasets are clean.
+    the rows answers every dataset; one clean dataset makes that the cheaper way.
     """
     records = tables.feed_records(spark, root)
     if not early_stop:
@@ -120,7 +120,7 @@ def failure_sample(spark: SparkSession, root: str, dataset: str = EXAMPLE_DATASE
     records = _dataset_rows(spark, root, dataset)
     checks = counts.all_checks(records, _ROW_RULES, PEOPLE_COLUMNS)
     return counts.sample_failures(records, checks, keep=["file_id", "line_no", *PEOPLE_COLUMNS],
-                                  order_by=["file_id", "line_no"], k=k, coarse_key="file_id")
+                                  order_by=["file_id", "line_no"], k=k)
 
 
 FAILURE_SAMPLE_SQL = (

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedqa.functions import rules
-from feedqa.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast
 from feedqa.operators.row_rules import Check, col, make_check
 
 # The rules of the example dataset config: Name must be filled in and Age must be numeric.
@@ -61,18 +60,12 @@ def count_failures(df: DataFrame, checks: Sequence[Check], by: Sequence[str] = (
 
 
 def sample_failures(df: DataFrame, checks: Sequence[Check], keep: Sequence[str],
-                    order_by: Sequence[str], k: int = 10, by: Sequence[str] = (),
-                    coarse_key: str | None = None) -> DataFrame:
+                    order_by: Sequence[str], k: int = 10, by: Sequence[str] = ()) -> DataFrame:
     """Up to ``k`` failing rows per group and check, the first ones by ``order_by``.
 
     Each row is paired only with the checks it fails, then ranked within its check. The
     ``row_number() <= k`` filter becomes a group limit that Spark applies before and after
     the shuffle, so at most ``k`` rows per group and check leave each task.
-
-    ``coarse_key`` (the first ``order_by`` column, with few distinct values per group,
-    such as a file id) avoids sorting every failing row: a hash aggregate first counts
-    failures per group, check and key value, a small running sum finds the key value by
-    which ``k`` failures are reached, and only failures up to that value are ranked.
     """
     # A plain array and a null filter stay in generated code (a lambda would not).
     tagged = F.array(*[F.when(ch.fails(df), F.lit(ch.check_id)) for ch in checks])
@@ -80,19 +73,6 @@ def sample_failures(df: DataFrame, checks: Sequence[Check], keep: Sequence[str],
                           F.explode(tagged).alias("check_id"))
                 .filter(F.col("check_id").isNotNull()))
     groups = [*by, "check_id"]
-    if coarse_key is not None:
-        if not order_by or order_by[0] != coarse_key:
-            raise ValueError("coarse_key must be the first order_by column")
-        per_key = exploded.groupBy(*[col(g) for g in groups], col(coarse_key)).agg(
-            F.count(F.lit(1)).alias("__n"))
-        running = Window.partitionBy(*[col(g) for g in groups]).orderBy(col(coarse_key)).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        cutoffs = (per_key.withColumn("__cum", F.sum("__n").over(running))
-                   .groupBy(*[col(g) for g in groups])
-                   .agg(F.coalesce(F.min(F.when(F.col("__cum") >= k, col(coarse_key))),
-                                   F.max(col(coarse_key))).alias("__cut")))
-        exploded = (exploded.join(bounded_broadcast(cutoffs), groups)
-                    .filter(col(coarse_key) <= F.col("__cut")).drop("__cut"))
     w = Window.partitionBy(*[col(g) for g in groups]).orderBy(
         *[col(o).asc_nulls_first() for o in order_by])
     return (exploded.withColumn("__rank", F.row_number().over(w))
@@ -126,7 +106,7 @@ def approx_failure_fraction(df: DataFrame, check: Check, by: str, error: float =
         F.least(F.lit(1.0), sample_size_for(groups, error, confidence) / F.col("__rows"))
         .alias("__rate"))
     sampled = (df.select(col(by), col(check.column))
-               .join(bounded_broadcast(rates, MAX_BROADCAST_ROWS), on=by)
+               .join(rates, on=by)
                .filter((F.col("__rate") >= F.lit(1.0)) | (F.rand(seed) < F.col("__rate"))))
     fails = rules.rule_fails(check.rule, col(check.column), df.schema[check.column].dataType)
     est = sampled.groupBy(col(by)).agg(

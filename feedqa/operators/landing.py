@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedqa.functions import calendar, rules
-from feedqa.operators.joins import bounded_broadcast
 from feedqa.plans import config as cfg
 from feedqa.tables import PEOPLE_COLUMNS
 
@@ -84,7 +83,7 @@ def column_count_check(files: DataFrame, expected: int = 3) -> DataFrame:
 
 def ragged_lines(files: DataFrame, records: DataFrame) -> DataFrame:
     """Data lines whose field count differs from their file's header width."""
-    widths = bounded_broadcast(files.select("file_id", F.size("header").cast("int").alias("width")))
+    widths = files.select("file_id", F.size("header").cast("int").alias("width"))
     return (records.select("file_id", "line_no", "n_fields")
             .join(widths, "file_id")
             .filter(F.col("n_fields") != F.col("width"))

@@ -46,8 +46,8 @@ def latest_versions(records: DataFrame, key: str = "record_id",
                     order: tuple[str, ...] = ("updated_at", "file_id", "line_no")) -> DataFrame:
     """One row per key: the greatest by ``order`` (NULL oldest), all columns kept.
 
-    ``max`` over a struct whose leading fields are the order columns is a plain hash
-    aggregate with partial aggregation before the shuffle, so a key with many versions
+    ``max`` over a struct whose leading fields are the order columns is an aggregate
+    with partial aggregation before the shuffle, so a key with many versions
     is reduced on the map side instead of being gathered into one task.
     """
     rest = [c for c in records.columns if c not in (key, *order)]
@@ -68,13 +68,15 @@ def upsert_current(spark, updates: DataFrame, table: str, key: str = "record_id"
     """Merge ``updates`` into the current table stored under ``table`` by ``key``.
 
     Every merge writes a complete new version (``table/version=<n>``) next to the
-    previous ones, so a reader never sees a half-written table and a failed merge leaves
-    the last version current. Returns the new version, read back.
+    previous ones. Only versions that finished writing count as current, so a merge that was
+    cut off loses nothing; what it left behind keeps its number and is never read. Returns
+    the new version, read back.
     """
     from feedqa.sinks import storage
     versions = sorted(int(d.base_name.split("=", 1)[1]) for d in storage.list_dirs(table)
                       if d.base_name.startswith("version=")) if storage.exists(table) else []
-    current = spark.read.parquet(f"{table}/version={versions[-1]}") if versions else None
+    complete = [v for v in versions if storage.exists(f"{table}/version={v}/_SUCCESS")]
+    current = spark.read.parquet(f"{table}/version={complete[-1]}") if complete else None
     merged = merge_latest(current, updates.select(*[col(c) for c in updates.columns]), key)
     target = f"{table}/version={(versions[-1] + 1) if versions else 1}"
     merged.write.mode("errorifexists").parquet(target)

@@ -11,17 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedqa.functions import rules
 from feedqa.operators import counts
-from feedqa.operators.joins import keep_keys
+from feedqa.operators.joins import keep_keys, written
 from feedqa.operators.row_rules import Check, col
 from feedqa.plans import config as cfg
 from feedqa.plans.dataset_suite import resolve_name, resolve_name_sql, sql_name, sql_text
 from feedqa.plans.report import ERROR, PASS, as_report
+from feedqa.sinks import storage
 from feedqa.sinks.files import csv_writer
+from feedqa.sources.csv import LOSSLESS_READ, text_schema, unquote_null_marker
 
 ROW_RULES = (rules.NOT_NULL, rules.NUMERIC_PATTERN)
 
@@ -117,9 +119,8 @@ def failure_samples(records: DataFrame, report: DataFrame, columns: Sequence[str
     column as the suite wrote it.
     """
     checks = [Check(rule, c, c) for rule, c in (all_pairs(columns) if pairs is None else pairs)]
-    coarse = order_by[0] if order_by and order_by[0] == "file_id" else None
     sampled = counts.sample_failures(records, checks, keep=list(dict.fromkeys([*columns, *order_by])),
-                                     order_by=order_by, k=k, by=[dataset_col], coarse_key=coarse)
+                                     order_by=order_by, k=k, by=[dataset_col])
     failed = (report.filter((F.col("status") == "FAIL") & F.col("rule").isin(*ROW_RULES))
               .select("suite_name", "dataset", "rule", "column_name",
                       resolve_name(F.col("column_name"), columns).alias("__target")))
@@ -135,24 +136,41 @@ def failure_samples(records: DataFrame, report: DataFrame, columns: Sequence[str
 
 def write_samples(samples: DataFrame, out: str, partition_by: Sequence[str],
                   columns: Sequence[str]) -> None:
-    """Write samples as headerless CSV, one folder per partition value, replacing
-    everything earlier under ``out``."""
+    """Write samples as headerless CSV, one folder for each value of ``partition_by`` and
+    named by it, replacing everything earlier under ``out``."""
     (csv_writer(samples.select(*partition_by, *[col(c) for c in columns]).repartition(*partition_by),
                 sep=",", header=False)
-     .partitionBy(*partition_by).mode("overwrite").csv(out))
+     .partitionBy(*partition_by).option("partitionOverwriteMode", "static").mode("overwrite").csv(out))
+    storage.drop_key_names(out)
+
+
+def read_samples(spark: SparkSession, out: str, partition_by: Sequence[str],
+                 columns: Sequence[str]) -> DataFrame:
+    """Saved samples with the values their folders are named by; no rows if none were saved."""
+    rows = (spark.read.options(**LOSSLESS_READ).option("sep", ",").option("recursiveFileLookup", "true")
+            .schema(text_schema(columns)).csv(out))
+    parts = F.split(F.col("_metadata.file_path"), "/")
+
+    def value(place: int) -> Column:
+        # Spark quotes a folder's name, and the path that it reports quotes it again.
+        quoted = F.replace(F.element_at(parts, place - len(partition_by) - 1), F.lit("+"), F.lit("%2B"))
+        return F.url_decode(F.replace(F.url_decode(quoted), F.lit("+"), F.lit("%2B")))
+
+    return unquote_null_marker(rows.select(
+        *[value(i).alias(name) for i, name in enumerate(partition_by)], *[col(c) for c in columns]))
 
 
 def run_suites(spark: SparkSession, records: DataFrame, column_rules: DataFrame,
                columns: Sequence[str], sample_out: str | None, dataset_col: str = "dataset_name",
                order_by: Sequence[str] = ()) -> DataFrame:
     """Report for every suite of ``column_rules``; samples of failed row rules are
-    written under ``sample_out/suite_name=<suite>/check_id=<column>_<rule>``."""
+    written under ``sample_out/<suite>/<column>_<rule>``."""
     records = keep_keys(records, dataset_col, column_rules.select("dataset_name"))
     pairs = used_pairs(column_rules, columns)
     counts_df = column_counts(records, columns, dataset_col, pairs)
     report = suite_report(column_rules, counts_df, columns, pairs)
     if sample_out:
-        report = report.coalesce(1).persist()
+        report = written(report, "suite-report")
         samples = failure_samples(records, report, columns, dataset_col,
                                   list(order_by) or list(columns), pairs=pairs)
         write_samples(samples, sample_out, ["suite_name", "check_id"], columns)

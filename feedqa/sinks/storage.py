@@ -52,6 +52,22 @@ def remove_own_dir(uri: str) -> None:
         fs.delete_dir(path)
 
 
+def drop_key_names(uri: str) -> None:
+    """Rename the ``key=value`` folders that a partitioned write left under ``uri`` to ``value``.
+    Files move one by one, as object stores have no folders to rename."""
+    fs, root = filesystem(uri)
+    for info in fs.get_file_info(pafs.FileSelector(root, recursive=True)):
+        folders = info.path[len(root):].strip("/").split("/")[:-1]
+        if info.type != pafs.FileType.File or not any("=" in f for f in folders):
+            continue
+        target = "/".join([root.rstrip("/"), *(f.split("=", 1)[-1] for f in folders)])
+        fs.create_dir(target, recursive=True)
+        fs.move(info.path, f"{target}/{info.base_name}")
+    for info in fs.get_file_info(pafs.FileSelector(root)):
+        if info.type == pafs.FileType.Directory and "=" in info.base_name:
+            fs.delete_dir(info.path)
+
+
 def data_files(uri: str) -> list[str]:
     """Data files Spark wrote into a folder: no markers, checksums or hidden files."""
     return sorted(i.path for i in list_files(uri)

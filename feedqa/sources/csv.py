@@ -13,13 +13,12 @@ separators, line breaks and microsecond timestamps; the sinks write with it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedqa.operators.joins import bounded_broadcast
 
 # Options shared by writer and reader of the lossless dialect. NULL is written as \N, the
 # usual bulk-load marker, so that it stays apart from the empty string.
@@ -38,6 +37,22 @@ LOSSLESS_READ = {**LOSSLESS, "multiLine": "true", "mode": "FAILFAST"}
 FEED_READ = {"quote": '"', "escape": '"', "multiLine": "true"}
 
 
+def _text_columns(df: DataFrame, changed: Callable[[Column], Column]) -> DataFrame:
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    names = {name: F.col("`" + name.replace("`", "``") + "`") for name in df.columns}
+    return df.select(*[changed(c).alias(n) if n in texts else c for n, c in names.items()])
+
+
+def quote_null_marker(df: DataFrame) -> DataFrame:
+    """Add a backslash to texts that are backslashes and an ``N``, so that none reads as NULL."""
+    return _text_columns(df, lambda c: F.when(c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unquote_null_marker(df: DataFrame) -> DataFrame:
+    """Take the added backslash away again."""
+    return _text_columns(df, lambda c: F.when(c.rlike(r"\A\\\\+N\z"), F.substr(c, F.lit(2))).otherwise(c))
+
+
 def literal_path(path: str) -> str:
     """A path Spark reads as exactly that file, with glob characters escaped."""
     for ch in "\\[]{}*?":
@@ -86,9 +101,10 @@ def read_csv_inferred(spark: SparkSession, path: str | Sequence[str], sep: str =
 def read_lossless(spark: SparkSession, path: str | Sequence[str], schema: T.StructType,
                   sep: str = ",", header: bool = False) -> DataFrame:
     """Read files written by the lossless dialect with their schema."""
-    return (spark.read.options(**LOSSLESS_READ).option("sep", sep)
-            .option("header", str(header).lower()).schema(schema)
-            .csv(list(path) if not isinstance(path, str) else path))
+    return unquote_null_marker(
+        spark.read.options(**LOSSLESS_READ).option("sep", sep)
+        .option("header", str(header).lower()).schema(schema)
+        .csv(list(path) if not isinstance(path, str) else path))
 
 
 def _header_positions(header: Sequence[str], wanted: Sequence[str]) -> dict[str, int | None]:
@@ -154,7 +170,9 @@ def sniff_headers(spark: SparkSession, files: DataFrame, sep: str = ",") -> Data
                 headers.append(record)
             yield pd.DataFrame({"location": pdf["location"], "header": headers})
 
-    return files.select("location").mapInPandas(first_records, "location string, header array<string>")
+    # A stated number of partitions is not merged again, however short the list is.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("location").repartition(tasks).mapInPandas(first_records, "location string, header array<string>")
 
 
 def read_per_delimiter(spark: SparkSession, files: DataFrame, columns: Sequence[str],
@@ -181,7 +199,7 @@ def read_per_delimiter(spark: SparkSession, files: DataFrame, columns: Sequence[
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    ids = bounded_broadcast(manifest.select("file_id", file_uri(F.col("location")).alias("__file")))
+    ids = manifest.select("file_id", file_uri(F.col("location")).alias("__file"))
     return rows.join(ids, "__file").select("file_id", *columns)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedqa.operators import records as rec
+from feedqa.operators.joins import written
 from feedqa.session import ship_self
 from feedqa.sinks import archive, storage
 from feedqa.tables import FILES_SCHEMA, RECORDS_SCHEMA
@@ -119,18 +120,24 @@ def archive_stream(spark: SparkSession, source: str, archive_folder: str, run_da
         objects = latest.select("source_path", "landed_at",
                                 locate(F.col("source_path")).alias("location"))
         planned = archive.archive_targets(objects, archive_folder, run_date).withColumn(
-            "target_location", locate(F.col("target_path"))).coalesce(1).persist()
+            "target_location", locate(F.col("target_path")))
+        planned = written(planned, "archive-plan")
+        done = _completed_batches(manifests) if storage.exists(manifests) else []
+        earlier = [p for p in done if not p.endswith(f"batch_id={batch_id}")]
+        known = planned.select("source_path", "target_path")
+        if earlier:
+            known = known.unionByName(spark.read.parquet(*earlier).select("source_path", "target_path"))
+        archive.refuse_clashes(known)
         scratch = archive.scratch_for(spark, archive_folder, locate)
         copied = (planned.select("source_path", "location", "target_path", "target_location",
                                  F.lit(scratch).alias("scratch"))
-                  .repartition("target_path")
+                  .repartition(archive.copy_tasks(spark))
                   .mapInPandas(archive.copy_objects, archive.MANIFEST_SCHEMA))
         try:
             (copied.join(planned.select("source_path", "landed_at"), "source_path")
              .write.mode("overwrite").parquet(f"{manifests}/batch_id={batch_id}"))
         finally:
             storage.remove_own_dir(scratch)
-            planned.unpersist()
 
     writer = landings.writeStream.foreachBatch(copy_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

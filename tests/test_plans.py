@@ -67,10 +67,9 @@ def test_file_join_broadcasts_checked_side(spark, sf001):
     assert "BroadcastHashJoin" in text
 
 
-def test_bounded_row_check_both_ways_agree(spark, sf001):
-    a = sorted(map(tuple, validation.check_min_rows_bounded(spark, sf001).collect()))
-    b = sorted(map(tuple, validation.check_min_rows_bounded(spark, sf001, early_stop=False).collect()))
-    assert a == b
+def test_bounded_row_check_stops_in_every_task(spark, sf001):
+    text = formatted(validation.check_min_rows_bounded(spark, sf001))
+    assert "LocalLimit" in text and "EqualTo(dataset_name" in text
 
 
 def test_suites_read_only_their_datasets(spark, sf001):
@@ -78,10 +77,11 @@ def test_suites_read_only_their_datasets(spark, sf001):
     from feedqa import tables
     records = tables.feed_records(spark, sf001)
     kept = keep_keys(records, "dataset_name", tables.column_rules(spark, sf001).select("dataset_name"))
-    assert "In(dataset_name" in formatted(kept)
+    text = formatted(kept)
+    assert "LeftSemi" in text and kept.columns == records.columns
 
 
 def test_any_violation_both_ways_agree(spark, sf001):
-    a = sorted(map(tuple, record_checks.any_violation(spark, sf001).collect()))
+    a = sorted(map(tuple, record_checks.any_violation(spark, sf001, early_stop=True).collect()))
     b = sorted(map(tuple, record_checks.any_violation(spark, sf001, early_stop=False).collect()))
     assert a == b

@@ -104,13 +104,13 @@ def test_upsert_keeps_latest_version(spark, scratch):
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 30), VALUES), min_size=1, max_size=80),
        st.integers(min_value=1, max_value=6))
-def test_cutoff_sampling_equals_full_ranking(spark, rows, k):
+def test_samples_are_the_first_failures(spark, rows, k):
     # File ids, line numbers and values made up for the test; repeated lines included.
     df = spark.createDataFrame([("a", f, ln, v) for f, ln, v in rows],
                                "dataset_name string, file_id long, line_no int, Age string")
     checks = counts.all_checks(df, (rules.NOT_NULL, rules.NUMERIC_CAST), ["Age"])
     args = dict(keep=["file_id", "line_no", "Age"], order_by=["file_id", "line_no"], k=k, by=["dataset_name"])
     full = sorted(map(tuple, counts.sample_failures(df, checks, **args).collect()), key=repr)
-    cut = sorted(map(tuple, counts.sample_failures(df, checks, coarse_key="file_id", **args).collect()), key=repr)
+    ranked = sorted((ln for ln in ((f, n, v) for f, n, v in rows) if ln[2] is None), key=lambda r: r[:2])[:k]
     # Ties on (file_id, line_no) may pick different copies; compare the ranked keys.
-    assert sorted(r[:4] for r in full) == sorted(r[:4] for r in cut)
+    assert sorted(r[2:4] for r in full if r[1] == "Age_not_null") == [r[:2] for r in ranked]

@@ -88,3 +88,19 @@ def test_delivery_bytes(spark, scratch):
     path = sinks.write_single_file(df.coalesce(1), f"{scratch}/b", "f.csv", sep="|")
     data = open(path, "rb").read().decode("utf-8")
     assert data == '\\N|""|"a|b"\n"q"""|"x\ny"| s \n'
+
+
+def test_null_marker_as_text_stays_apart_from_null(spark, scratch):
+    # Made-up values around the text that stands for NULL.
+    values = ["\\N", "\\\\N", "N", "\\", "", None, "x\\N"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    path = sinks.write_single_file(df, f"{scratch}/n", "f.csv", sep="|")
+    back = csv_source.read_lossless(spark, path, df.schema, sep="|")
+    assert [r.v for r in back.orderBy("i").collect()] == values
+
+
+def test_failed_write_leaves_no_staging_folder(spark, scratch):
+    df = spark.range(3).selectExpr("raise_error('broken row') AS v")
+    with pytest.raises(Exception, match="broken row"):
+        sinks.write_single_file(df.selectExpr("cast(v AS string) AS v"), f"{scratch}/f", "f.csv")
+    assert not os.path.exists(f"{scratch}/f") or os.listdir(f"{scratch}/f") == []
