@@ -161,7 +161,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _compare(group: pa.Table) -> pa.Table:
+def _compare(meeting: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
     """Exact links within one block, or between two blocks, of a class."""
     nodes, blocks = group.column("node").to_pylist(), np.array(group.column("block").to_pylist())
     copies = np.array(group.column("copies").to_pylist(), np.int64)
@@ -170,7 +170,7 @@ def _compare(group: pa.Table) -> pa.Table:
     shared = shared_counts(sets)
     similar = shared >= SIMILARITY * (sizes[:, None] + sizes[None, :] - shared) - 1e-6
     np.fill_diagonal(similar, False)
-    if blocks.min() != blocks.max():
+    if meeting[1] != meeting[2]:
         similar &= blocks[:, None] != blocks[None, :]
     root = np.arange(len(nodes))
     left = np.ones(len(nodes), bool)

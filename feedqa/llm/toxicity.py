@@ -158,7 +158,7 @@ class WordScorer:
             np.maximum.at(worst, [i for i, _ in some], self.score_words([w for _, w in some]))
         known.update(zip(new, worst.tolist()))
         best = np.array([max(map(known.__getitem__, words), default=-np.inf) for words in cut])
-        return (1 / (1 + np.exp(np.minimum(2.05 - 4 * best, 700.0)))).tolist()
+        return np.where(np.isfinite(best), 1 / (1 + np.exp(np.minimum(2.05 - 4 * best, 700.0))), 0.0).tolist()
 
 
 def _in_context(toxic: int, sentence: str) -> Iterator[tuple[int, str, str]]:
