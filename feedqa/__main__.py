@@ -1,9 +1,13 @@
 """Run a job from the command line.
 
-    python -m feedqa <job> <tables-folder> [--show N | --out PATH]
+    python -m feedqa <job> <tables-folder>
+    python -m feedqa validate_dataset <dataset> --configs FILE
+    python -m feedqa check_columns <csv-path> --rules JSON --samples FOLDER --expected-count N
 
 ``<job>`` is a function of ``feedqa.jobs`` taking a session and the folder holding the
-feed tables, for example ``validate_all_datasets`` or ``violation_counts``.
+feed tables, for example ``validate_all_datasets`` or ``violation_counts``. The other two read
+CSV files: those of a dataset in a config file, or those under a path. All print their result, or
+write it as Parquet with ``--out PATH``.
 """
 
 from __future__ import annotations
@@ -11,7 +15,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from feedqa.jobs import delivery, landing, record_checks, validation
+from pyspark.sql import DataFrame, SparkSession
+
+from feedqa.jobs import delivery, feeds, landing, record_checks, validation
+from feedqa.plans import config
 from feedqa.session import build_session
 
 MODULES = (validation, record_checks, landing, delivery)
@@ -25,15 +32,58 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
-def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="python -m feedqa", description=__doc__.split("\n\n")[0])
+def validate_dataset(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    text = spark.read.text(args.configs, wholetext=True).first()[0]
+    old, new = args.path_prefix
+
+    def locate(uri: str) -> str:
+        return new + uri[len(old):] if uri.startswith(old) else uri
+
+    return feeds.validate_named_dataset(spark, config.dataset_configs_from_json(spark, text), args.dataset, locate,
+                                        args.gated, args.infer_schema)
+
+
+def check_columns(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return feeds.run_column_rules(spark, args.path, args.rules, args.samples, args.expected_count, args.min_count,
+                                  infer_schema=args.infer_schema)
+
+
+def run_tables_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return find_job(args.job)(spark, args.tables)
+
+
+def parse(argv: list[str]) -> argparse.Namespace:
+    job = argv[0] if argv else ""
+    parser = argparse.ArgumentParser(prog="python -m feedqa", description=__doc__,
+                                     formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")
-    parser.add_argument("tables")
+    if job == "validate_dataset":
+        parser.set_defaults(run=validate_dataset)
+        parser.add_argument("dataset")
+        parser.add_argument("--configs", required=True, help="JSON file with the dataset configs")
+        parser.add_argument("--gated", action="store_true", help="stop at a missing required column")
+        parser.add_argument("--path-prefix", nargs=2, default=("", ""), metavar=("OLD", "NEW"),
+                            help="read paths that start with OLD from NEW, such as s3:// from s3a://")
+    elif job == "check_columns":
+        parser.set_defaults(run=check_columns)
+        parser.add_argument("path")
+        parser.add_argument("--rules", required=True, help="JSON object of rule names by column")
+        parser.add_argument("--samples", required=True, help="folder for failing rows; earlier samples there go")
+        parser.add_argument("--expected-count", type=int, required=True, help="number of columns")
+        parser.add_argument("--min-count", type=int, help="least number of rows")
+    else:
+        parser.set_defaults(run=run_tables_job)
+        parser.add_argument("tables")
+    if job in ("validate_dataset", "check_columns"):
+        parser.add_argument("--infer-schema", action="store_true", help="type the columns before checking them")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing")
-    args = parser.parse_args(argv)
-    spark = build_session(f"feedqa-{args.job}")
-    result = find_job(args.job)(spark, args.tables)
+    return parser.parse_args(argv)
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = parse(sys.argv[1:] if argv is None else argv)
+    result = args.run(build_session(f"feedqa-{args.job}"), args)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

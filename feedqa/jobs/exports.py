@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedqa.sinks.files import write_single_file
-from feedqa.sources import views
+from feedqa.sources import jdbc, views
 from feedqa.sources.csv import read_lossless
 
 PIPE = "|"
@@ -29,6 +29,18 @@ def export_table(spark: SparkSession, table: DataFrame, folder: str, file_name:
     return read_lossless(spark, path, schema, sep=PIPE)
 
 
+def export_database_table(spark: SparkSession, url: str, table: str, user: str, password: str,
+                          partition_column: str, num_partitions: int, folder: str, file_name: str,
+                          query: str | None = None, read=jdbc.read_table_in_ranges, **options: str) -> DataFrame:
+    """Read a database table in key ranges and deliver it with ``export_table``.
+
+    ``query`` may select from the view ``export_source``. ``read`` is called with the connection
+    parameters and ``options``, which go to the JDBC source.
+    """
+    rows = read(spark, url, table, user, password, partition_column, num_partitions, **options)
+    return export_table(spark, rows, folder, file_name, query=query)
+
+
 def change_time(updated: str = "updated_at", created: str = "created_at"):
     """A row's change time: its last update, or its creation when never updated."""
     return F.coalesce(F.col(updated), F.col(created))

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from feedqa.jobs import feeds
+from feedqa.jobs import exports, feeds
 from feedqa.plans import config as cfg
 from feedqa.sinks.files import DeliveryError
 
@@ -66,3 +66,24 @@ def test_redelimit_files_latest_landing(spark, scratch):
     assert rows == [("new", "2", "y"), ("new2", "3", "z")]
     with pytest.raises(DeliveryError):
         feeds.redelimit_files(spark, manifest, f"{scratch}/out", RUN)
+
+
+def test_redelimit_file_with_inferred_types(spark, scratch):
+    src = write(f"{scratch}/in/feed.csv", "Name,Age,Address\nAnn,007,x\n")
+    target = feeds.redelimit_file(spark, src, f"{scratch}/out", RUN, infer_schema=True)
+    assert list(map(tuple, feeds.read_delimited(spark, target).collect())) == [("Ann", "7", "x")]
+
+
+def test_export_database_table(spark, scratch):
+    asked = []
+
+    def read(session, *connection, **options):  # stands in for a database
+        asked.append((connection, options))
+        return session.createDataFrame([(1, "a"), (2, None)], "id long, name string")
+
+    out = exports.export_database_table(
+        spark, "jdbc:x://host/db", "accounts", "reader", "made-up", "id", 4, f"{scratch}/out", "accounts.csv",
+        query="SELECT * FROM export_source WHERE id > 0", read=read, fetchsize="5")
+    assert sorted(map(tuple, out.collect())) == [(1, "a"), (2, None)]
+    assert asked == [(("jdbc:x://host/db", "accounts", "reader", "made-up", "id", 4), {"fetchsize": "5"})]
+    assert os.listdir(f"{scratch}/out") == ["accounts.csv"]
