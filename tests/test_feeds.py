@@ -87,3 +87,20 @@ def test_export_database_table(spark, scratch):
     assert sorted(map(tuple, out.collect())) == [(1, "a"), (2, None)]
     assert asked == [(("jdbc:x://host/db", "accounts", "reader", "made-up", "id", 4), {"fetchsize": "5"})]
     assert os.listdir(f"{scratch}/out") == ["accounts.csv"]
+
+
+def test_redelimit_files_runs_again_after_a_failed_write(spark, scratch):
+    # A made-up feed whose second file has another header, which fails the read.
+    a = write(f"{scratch}/src/a.csv", "Name,Age,Address\nx,1,y\n")
+    b = write(f"{scratch}/src/b.csv", "Name,Years,Address\nz,2,w\n")
+    manifest = spark.createDataFrame(
+        [(1, "s3://bk/in/a.csv", dt.datetime(2023, 1, 1), a), (2, "s3://bk/in/b.csv", dt.datetime(2023, 1, 1), b)],
+        "file_id long, path string, landed_at timestamp, location string")
+    os.makedirs(f"{scratch}/out")
+    with pytest.raises(Exception):
+        feeds.redelimit_files(spark, manifest, f"{scratch}/out", RUN)
+    assert os.listdir(f"{scratch}/out") == []
+    write(b, "Name,Age,Address\nz,2,w\n")
+    got = feeds.redelimit_files(spark, manifest, f"{scratch}/out", RUN).collect()
+    assert sorted(r["rows_written"] for r in got) == [1, 1]
+    assert sorted(os.listdir(f"{scratch}/out/in")) == ["a_20230831.csv", "b_20230831.csv"]
