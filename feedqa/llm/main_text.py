@@ -1,10 +1,13 @@
 """Main text of web pages.
 
-A page's ``article`` or ``main`` element holds its text, but for what its tags or class names mark as
-menus, adverts, notices, forms or comments. Where a page has no such element, the text outside
-marked parts is compared with the other pages of its host: a suffix array over the token streams of
-all its pages finds the long runs that repeat on different pages. Blocks they cover are
-boilerplate; what is found on one page only is its text.
+What a page shares with other pages of its host is boilerplate. A host's suffix array shows it: suffixes
+that start with the same eight tokens are neighbours there. Only that much of the order is needed, so
+runs of eight get names by prefix doubling, and the array is sorted in slices dealt by name, which
+keeps the work in proportion to the pages, however many a host has.
+
+Tags and class names are a check afterwards. Text that they mark as menus, adverts, notices, forms or
+comments never counts; an article that is mostly found elsewhere too is a copy and stays whole; and
+scraps too short to compare stay only where the article is.
 """
 
 from __future__ import annotations
@@ -15,19 +18,20 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedqa.llm.texts import slices
-from feedqa.session import new_work_dir, ship_self
+from feedqa.llm.texts import CACHED_CHUNKS, slices
+from feedqa.session import ship_self
 from feedqa.tables import read_table
 
 REPEATED = 8
 """Tokens in the shortest run that counts as boilerplate; a power of two."""
 COVERED = 0.8
 """Share of a block's tokens in such runs from which it is boilerplate."""
-STREAMS = 1000
-"""Different token streams of a host in one part; two parts are compared in one task."""
+COPIED = 0.5
+"""Share of an article's tokens in such runs above which it is a copy of another article."""
 
 _UNSEEN = set("script style head title noscript template iframe object svg canvas".split())
 _MARKED = set("nav header footer aside form button select textarea menu dialog".split())
@@ -44,13 +48,12 @@ _IMPLIED_END = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"
 
 
 class PageParser(HTMLParser):
-    """Cuts a page into blocks of text: those of its article, and the others with a mark."""
+    """Cuts a page into blocks of text: marked ones, and others with whether the article holds them."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.article: list[str] = []
-        self.others: list[tuple[str, bool]] = []
-        self.has_article = False
+        self.blocks: list[tuple[str, bool]] = []
+        self.marked: list[str] = []
         self._open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]  # tag, unseen, marked, article
         self._text: list[str] = []
 
@@ -59,10 +62,10 @@ class PageParser(HTMLParser):
         self._text = []
         _, unseen, marked, article = self._open[-1]
         if text and not unseen:
-            if article and not marked:
-                self.article.append(text)
+            if marked:
+                self.marked.append(text)
             else:
-                self.others.append((text, marked))
+                self.blocks.append((text, article))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -79,7 +82,6 @@ class PageParser(HTMLParser):
         if (ends := _IMPLIED_END.get(tag)) and self._open[-1][0] in ends:
             self._open.pop()
             _, unseen, marked, article = self._open[-1]
-        self.has_article |= starts
         self._open.append((tag, unseen or tag in _UNSEEN, marked or is_marked, article or starts))
         if tag in ("td", "th"):
             self._text.append(" ")
@@ -110,59 +112,61 @@ def parse_page(html: str | None) -> PageParser:
     return parser
 
 
-def suffix_array(tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of all suffixes by prefix doubling, and for each position the number of its
-    first ``length`` tokens (a power of two) among all runs of that length."""
-    n, step = len(tokens), 1
-    rank = np.unique(tokens, return_inverse=True)[1].astype(np.int64) + 1
-    run = rank
-    while True:
-        second = np.concatenate([rank[step:], np.zeros(min(step, n), np.int64)])[:n]
-        order = np.lexsort((second, rank))
-        changed = (np.diff(rank[order]) != 0) | (np.diff(second[order]) != 0)
-        new = np.empty(n, np.int64)
-        new[order] = np.concatenate([[1], 1 + np.cumsum(changed)])
-        rank, step = new, 2 * step
-        if step == length:
-            run = rank
-        if step >= length and (rank.max() == n or step >= n):
-            return order, run
-
-
-def repeated_tokens(streams: list[list[str]], several: list[bool]) -> list[np.ndarray]:
-    """For each stream, which tokens lie in a run of ``REPEATED`` or more that another page has
-    too. ``several`` says that a stream itself belongs to more than one page."""
-    numbers: dict[str, int] = {}
-    parts, owners = [], []
-    for place, words in enumerate(streams):
-        parts += [numbers.setdefault(w, len(numbers)) for w in words] + [-1 - place]  # ends match nothing
-        owners += [place] * (len(words) + 1)
-    tokens, owner = np.array(parts, np.int64), np.array(owners)
-    order, run = suffix_array(tokens, REPEATED)
-    # Suffixes that start with the same run are neighbours in the array.
-    same = run[order][1:] == run[order][:-1]
-    start = np.flatnonzero(np.concatenate([[True], ~same]))
-    low, high = np.minimum.reduceat(owner[order], start), np.maximum.reduceat(owner[order], start)
-    group = np.cumsum(np.concatenate([[True], ~same])) - 1
-    shared = np.empty(len(tokens), bool)
-    shared[order] = (low != high)[group]
-    shared |= np.array(several)[owner]
-    ends = np.flatnonzero(tokens < 0)
-    left = ends[owner] - np.arange(len(tokens))
-    begins = np.concatenate([(shared & (left >= REPEATED)).astype(np.int64), [0]])
-    covered = np.zeros(len(tokens) + REPEATED + 1, np.int64)
-    covered[:len(begins)] += begins
-    covered[REPEATED:REPEATED + len(begins)] -= begins
-    inside = np.cumsum(covered)[:len(tokens)] > 0
-    return [inside[a:b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())]
-
-
-def _boilerplate(group: pa.Table) -> pa.Table:
-    """Positions of repeated tokens in the streams of one part of a host, or of two parts."""
-    streams = [[w for block in one for w in block.split()] for one in group.column("stream").to_pylist()]
-    found = repeated_tokens(streams, group.column("several").to_pylist())
-    return pa.table({"host": group.column("host"), "stream": group.column("stream"),
-                     "covered": pa.array([np.flatnonzero(f).tolist() for f in found], pa.list_(pa.int32()))})
+class RunNames:
+    """Names for the runs of ``REPEATED`` tokens in a stream, one for each place where a run starts.
+    Equal runs on pages of one host have equal names in every task."""
+
+    def __init__(self):
+        self._known: dict[str, int] = {}
+
+    def names(self, host: str, words: list[str]) -> np.ndarray:
+        known = self._known
+        if len(known) > CACHED_CHUNKS:
+            known.clear()
+        for word in set(words).difference(known):
+            known[word] = xxhash.xxh64_intdigest(word)
+        name = np.fromiter(map(known.__getitem__, words), np.uint64, len(words)) ^ np.uint64(xxhash.xxh64_intdigest(host))
+        step = 1
+        while step < REPEATED:  # a run is named after its halves
+            name = name[:-step] * np.uint64(0x9E3779B97F4A7C15) + name[step:]
+            name = (name ^ (name >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+            name ^= name >> np.uint64(29)
+            step *= 2
+        return name
+
+
+def _shared_runs(group: pa.Table) -> pa.Table:
+    """Sort one slice of the suffix arrays; per page, the names of its runs that another page has too."""
+    names = np.frombuffer(b"".join(group.column("names").to_pylist()), np.uint64)
+    counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint32)
+    pages = np.repeat(np.frombuffer(b"".join(group.column("pages").to_pylist()), np.int64), counts)
+    order = np.argsort(names, kind="stable")
+    names, pages = names[order], pages[order]
+    start = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
+    several = np.minimum.reduceat(pages, start) != np.maximum.reduceat(pages, start)
+    shared = np.repeat(several, np.diff([*start, len(names)]))
+    names, pages = names[shared], pages[shared]
+    order = np.argsort(pages, kind="stable")
+    names, pages = names[order], pages[order]
+    cuts = np.flatnonzero(np.concatenate([[True], pages[1:] != pages[:-1]])) if len(pages) else np.zeros(0, np.int64)
+    return pa.table({"page": pa.array(pages[cuts], pa.int64()), "runs": pa.array(
+        [np.unique(some).tobytes() for some in np.split(names, cuts[1:])][:len(cuts)], pa.binary())})
+
+
+def main_blocks(blocks: list[str], in_article: list[bool], shared: np.ndarray) -> list[str]:
+    """The blocks that are main text; ``shared`` says where runs start that other pages have too."""
+    sizes = np.array([len(block.split()) for block in blocks], np.int64)
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    change = np.zeros(ends[-1] + REPEATED + 1, np.int64)
+    starts = np.flatnonzero(shared)
+    change[starts] += 1
+    change[starts + REPEATED] -= 1
+    covered = np.concatenate([[0], np.cumsum(np.cumsum(change)[:ends[-1]] > 0)])
+    repeated, inside = np.diff(covered[ends]), np.array(in_article, bool)
+    copied = repeated[inside].sum() > COPIED * sizes[inside].sum()
+    unique = repeated < COVERED * sizes
+    kept = np.where(inside, unique | copied, unique & ((sizes >= REPEATED) | (not inside.any())))
+    return [block for block, keep in zip(blocks, kept.tolist()) if keep]
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -170,60 +174,71 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Blocks stand in page order, joined by line breaks, with one space for any white space inside.
     The text is empty for pages without any, NULL html included. Rows with repeated or NULL keys
-    stay apart; pages without a url share one host.
+    stay apart; pages without a url share one host. Pages of a host that differ in marked parts
+    only are one page, so their text is not taken for boilerplate.
     """
     spark = pages.sparkSession
     ship_self(spark)
     kind = pages.schema["page_id"].dataType.simpleString()
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[\w+.-]+:)?(?://)?(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
+    pages = pages.select("page_id", F.col("url").cast("string"), "html").withColumn("host", host)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def page_number(host: str, page: PageParser) -> int:
+        text = "\n".join([host, *(block for block, _ in page.blocks)])
+        return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = RunNames()
+        for batch in slices(batches, "html"):
+            numbers, found = [], []
+            for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
+                page = parse_page(html)
+                streams = [[w for block, _ in page.blocks for w in block.split()], [w for block in page.marked for w in block.split()]]
+                numbers.append(page_number(host, page))
+                found.append(np.unique(np.concatenate([runs.names(host, words) for words in streams])))
+            names, owner = np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found])
+            part = (names >> np.uint64(20)) % np.uint64(parts)
+            order = np.argsort(part, kind="stable")
+            names, owner, part = names[order], owner[order], part[order]
+            cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+            rows = []
+            for k in np.flatnonzero(np.diff(cuts)).tolist():
+                own, counts = np.unique(owner[cuts[k]:cuts[k + 1]], return_counts=True)
+                rows.append({"part": k, "names": names[cuts[k]:cuts[k + 1]].tobytes(), "counts": counts.astype(np.uint32).tobytes(),
+                             "pages": np.array(numbers, np.int64)[own].tobytes()})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(
+                [("part", pa.int32()), ("names", pa.binary()), ("counts", pa.binary()), ("pages", pa.binary())]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             found = [parse_page(html) for html in batch.column("html").to_pylist()]
+            numbers = [page_number(host, page) for host, page in zip(batch.column("host").to_pylist(), found)]
             yield pa.RecordBatch.from_arrays([
-                batch.column("page_id"), batch.column("url"),
-                pa.array(["\n".join(f.article) if f.has_article else None for f in found], pa.string()),
-                pa.array([[text for text, _ in f.others] for f in found], pa.list_(pa.string())),
-                pa.array([[marked for _, marked in f.others] for f in found], pa.list_(pa.bool_()))],
-                ["page_id", "url", "text", "stream", "marked"])
-
-    folder = new_work_dir(spark, "pages")
-    (pages.select("page_id", F.col("url").cast("string"), "html")
-     .mapInArrow(parse, f"page_id {kind}, url string, text string, stream array<string>, marked array<boolean>")
-     .write.parquet(folder))
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[\w+.-]+:)?(?://)?(?:[^/@?#]*@)?([^/:?#]+)", 1)), F.lit(""))
-    parsed = spark.read.parquet(folder).withColumn("host", host)
-
-    # Pages of one template have equal streams; only different ones go into the arrays.
-    streams = parsed.where(F.size("stream") > 0).groupBy("host", "stream").agg(
-        (F.count("*") > 1).alias("several"), F.count_if(F.col("text").isNull()).alias("needed"))
-    wanted = streams.where("needed > 0").select("host").distinct()
-    sizes = streams.groupBy("host").agg(F.ceil(F.count("*") / STREAMS).cast("int").alias("parts")).join(wanted, "host")
-    placed = streams.join(sizes, "host").withColumn("part", F.pmod(F.hash("stream"), "parts"))
-    meetings = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    covered = (meetings.groupBy("host", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-               .applyInArrow(_boilerplate, "host string, stream array<string>, covered array<int>")
-               .groupBy("host", "stream").agg(F.array_distinct(F.flatten(F.collect_list("covered"))).alias("covered")))
-
-    def keep_unique(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(numbers, pa.int64()),
+                pa.array([[text for text, _ in f.blocks] for f in found], pa.list_(pa.string())),
+                pa.array([[article for _, article in f.blocks] for f in found], pa.list_(pa.bool_()))],
+                ["page_id", "url", "host", "page", "blocks", "in_article"])
+
+    def keep_main(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = RunNames()
         for batch in batches:
             texts = []
-            for row in batch.select(["stream", "marked", "covered"]).to_pylist():
-                gone, at, blocks = set(row["covered"] or ()), 0, []
-                for block, marked in zip(row["stream"], row["marked"]):
-                    size = len(block.split())
-                    repeated = sum(i in gone for i in range(at, at + size))
-                    at += size
-                    if not marked and repeated < COVERED * size:
-                        blocks.append(block)
-                texts.append("\n".join(blocks))
+            for row in batch.select(["host", "blocks", "in_article", "runs"]).to_pylist():
+                names = runs.names(row["host"], [w for block in row["blocks"] for w in block.split()])
+                shared = np.isin(names, np.frombuffer(b"".join(row["runs"] or ()), np.uint64))
+                texts.append("\n".join(main_blocks(row["blocks"], row["in_article"], shared)))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
-    without = parsed.where("text is null").join(covered, ["host", "stream"], "left").select(
-        "page_id", "url", "stream", "marked", "covered")
-    rest = without.mapInArrow(keep_unique, f"page_id {kind}, url string, text string")
-    both = parsed.where("text is not null").select("page_id", "url", "text").unionByName(rest)
-    return both.withColumn("n_chars", F.length("text").cast("long"))
+    shared = (pages.select("host", "html").mapInArrow(index, "part int, names binary, counts binary, pages binary")
+              .groupBy("part").applyInArrow(_shared_runs, "page long, runs binary")
+              .groupBy("page").agg(F.collect_list("runs").alias("runs")))
+    parsed = pages.mapInArrow(parse, f"page_id {kind}, url string, host string, page long, blocks array<string>, "
+                                     "in_article array<boolean>")
+    texts = parsed.join(shared, "page", "left").select("page_id", "url", "host", "blocks", "in_article", "runs").mapInArrow(
+        keep_main, f"page_id {kind}, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

@@ -97,6 +97,18 @@ def test_main_text(spark):
                      6: "the only page of its host has nothing to compare with", 7: "T & U\nx y z"}
 
 
+def test_repeats_decide_inside_and_outside_of_articles(spark):
+    # Made-up pages: each article holds the same notice without a telling class name.
+    notice = "<p>please read our new terms before you go on with this text</p>"
+    own = [" ".join(f"{w}{i}" for w in "ab cd ef gh ij kl mn op qr st uv wx yz".split()) for i in range(6)]
+    rows = [(i, f"http://a.com/{i}", f"<article><p>{own[i]}</p>{notice}</article><div>more {own[i][::-1]}</div>") for i in range(3)]
+    # A copy of an article with one more word is no boilerplate.
+    rows += [(3, "http://b.com/3", f"<article><p>{own[3]}</p></article>"), (4, "http://b.com/4", f"<article><p>{own[3]} end</p></article>")]
+    found = {r.page_id: r.text for r in main_text.extract(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"{own[i]}\nmore {own[i][::-1]}" for i in range(3)}, 3: own[3], 4: f"{own[3]} end"}
+
+
 def test_pipeline_keeps_columns(spark, sf001):
     import corpus_pipeline
 
