@@ -109,6 +109,15 @@ def test_repeats_decide_inside_and_outside_of_articles(spark):
     assert found == {**{i: f"{own[i]}\nmore {own[i][::-1]}" for i in range(3)}, 3: own[3], 4: f"{own[3]} end"}
 
 
+def test_one_page_at_two_addresses_keeps_its_text(spark):
+    # Made-up pages without an article element; the second pair differs in an advert only.
+    text = "this page stands under two addresses of its host and once more in the table"
+    rows = [(1, "http://a.com/1", f"<p>{text}</p>"), (1, "http://a.com/1", f"<p>{text}</p>"), (2, "http://a.com/2", f"<p>{text}</p>"),
+            (3, "http://b.com/3", f"<p>{text}</p><div class='ad'>buy</div>"), (4, "http://b.com/4", f"<p>{text}</p>")]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == [text] * 5
+
+
 def test_pipeline_keeps_columns(spark, sf001):
     import corpus_pipeline
 
