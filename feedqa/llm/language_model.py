@@ -1,6 +1,6 @@
-"""Stupid-backoff scores of documents under the bigram counts of the whole corpus.
+"""Stupid-backoff scores of documents under the bigram counts of a whole corpus.
 
-A word follows another with the score c(ab) / c(a) if the pair is known, and with 0.4 c(b) / n if not.
+A word follows another with the score c(ab) / c(a) if the corpus has the pair, and with 0.4 c(b) / n if not.
 The logarithm of a score is a sum of logarithms of counts, so that each count is looked up once,
 where its table is partitioned by hash, and what a document gets from there is summed.
 """
@@ -16,8 +16,6 @@ from feedqa.session import new_work_dir
 from feedqa.tables import read_table
 
 BACKOFF = 0.4
-KNOWN = 2
-"""Pairs found less often are unknown: a pair that only its own document has says nothing about it."""
 
 
 def exploded_pairs(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -28,18 +26,23 @@ def exploded_pairs(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).alias("key"), F.inline(pairs).alias("a", "b"))
 
 
-def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", corpus: DataFrame | None = None) -> DataFrame:
     """``key``, ``n_words`` and ``score``, the mean logarithm of the word scores of all texts with
-    that key. A document without words scores NULL."""
+    that key. A document without words scores NULL.
+
+    Every pair of ``corpus`` counts, however rare. By default it is ``docs``, which has all their pairs,
+    so only texts scored under another corpus back off; a word that it lacks counts as found once.
+    """
     spark = docs.sparkSession
     pairs = exploded_pairs(docs, key, text)
+    counted = pairs if corpus is None else exploded_pairs(corpus, key, text)
     folder = new_work_dir(spark, "word-counts")
-    pairs.groupBy(F.col("b").alias("word")).agg(F.count("*").alias("n")).write.parquet(folder)
+    counted.groupBy(F.col("b").alias("word")).agg(F.count("*").alias("n")).write.parquet(folder)
     words = spark.read.parquet(folder)
     total = words.agg(F.sum("n")).first()[0] or 1
     starts = F.when(F.col("word") == 0, F.lit(float(total)))
 
-    counts = pairs.groupBy("a", "b").agg(F.count("*").alias("pairs")).where(F.col("pairs") >= KNOWN)
+    counts = counted.groupBy("a", "b").agg(F.count("*").alias("pairs"))
     known = pairs.join(counts, ["a", "b"], "left")
     # A known pair divides by the count of its first word, any other multiplies with its second's.
     terms = known.select(
@@ -49,7 +52,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     summed = terms.groupBy("key", "word", "sign").agg(F.sum("term").alias("term"), F.count("*").alias("times"))
     scored = summed.join(words, "word", "left").groupBy("key").agg(
         F.sum("times").alias("n_words"),
-        F.sum(F.col("term") + F.col("sign") * F.col("times") * F.log(F.coalesce("n", starts))).alias("total"))
+        F.sum(F.col("term") + F.col("sign") * F.col("times") * F.log(F.coalesce("n", starts, F.lit(1)))).alias("total"))
     every = docs.select(F.col(key).alias("id")).distinct()
     return every.join(scored, every.id.eqNullSafe(scored.key), "left").select(
         F.col("id").alias(key), F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("total") / F.col("n_words")).alias("score"))

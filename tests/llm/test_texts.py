@@ -122,15 +122,20 @@ def test_scores_equal_counts_by_hand(docs):
     total = sum(single.values())
 
     def log_score(pair):
-        if pairs[pair] >= language_model.KNOWN:
+        if pairs[pair]:
             return math.log(pairs[pair] / (single[pair[0]] if pair[0] is not None else total))
-        return math.log(language_model.BACKOFF * single[pair[1]] / total)
+        return math.log(language_model.BACKOFF * max(1, single[pair[1]]) / total)
 
     found = {r.doc_id: r.score for r in language_model.score_documents(docs).collect()}
     assert len(found) == len(ODD) + 1 and found[0] is None and found[1] is None
     for key, ws in words:
         if key in (9, 10):
             assert found[key] == pytest.approx(sum(map(log_score, zip([None, *ws], ws))) / len(ws), rel=1e-9)
+    # Words in another order, and one that the corpus lacks, back off.
+    ws = [*words[9][1][::-1], "unheard-of"]
+    other = docs.sparkSession.createDataFrame([(1, " ".join(ws))], "doc_id long, text string")
+    score = language_model.score_documents(other, corpus=docs).first().score
+    assert score == pytest.approx(sum(map(log_score, zip([None, *ws], ws))) / len(ws), rel=1e-9)
 
 
 def test_empty_tables(spark, scratch):
