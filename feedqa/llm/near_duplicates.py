@@ -40,10 +40,12 @@ _A = np.array([xxhash.xxh64_intdigest(f"a{i}") | 1 for i in range(TOKENS)], np.u
 _COORDINATES = np.array([xxhash.xxh64_intdigest(f"c{i}") for i in range(TOKENS)], np.uint64)
 
 
-def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """Runs after which a pair at the threshold shares a path with probability ``recall``."""
+def runs_needed(steps: int = DEPTH, recall: float = RECALL) -> int:
+    """Runs of so many steps after which a pair at the threshold shares a path with probability ``recall``."""
+    if not steps:
+        return 1
     alive = 1.0
-    for _ in range(DEPTH):  # each step keeps a Poisson number of common paths, one on average
+    for _ in range(steps):  # each step keeps a Poisson number of common paths, one on average
         alive = 1 - math.exp(-alive)
     return math.ceil(math.log(1 - recall) / math.log(1 - alive))
 
@@ -96,30 +98,52 @@ def step(paths: np.ndarray, rows: np.ndarray, tokens: np.ndarray) -> tuple[np.nd
 
 
 def linked_rows(tokens: np.ndarray, path: int) -> Iterator[tuple[int, int]]:
-    """Links that join all rows of a bucket that have enough equal tokens, directly or by others."""
-    waiting = [(np.full(len(tokens), path, np.uint64), np.arange(len(tokens)), DEPTH)]
-    while waiting:
-        paths, rows, depth = waiting.pop()
-        if len(rows) > BUCKET and depth < DEEPEST and (tokens[rows] != tokens[rows[0]]).any():
-            longer, owners = step(paths, rows, tokens)
-            order = np.argsort(longer, kind="stable")
-            longer, owners = longer[order], owners[order]
-            cuts = np.flatnonzero(np.diff(longer)) + 1
-            for some, own in zip(np.split(longer, cuts), np.split(owners, cuts)):
-                if len(own) > 1:
-                    waiting.append((some, own, depth + 1))
-            continue
-        # A row found similar leaves the rest, so a group of copies takes one comparison each.
-        rest = rows
-        while len(rest) > 1:
-            found, rest = [rest[0]], rest[1:]
-            while found and len(rest):
-                one = found.pop()
-                near = (tokens[rest] == tokens[one]).mean(1) >= NEAR
-                for other in rest[near].tolist():
-                    yield int(one), other
-                    found.append(other)
-                rest = rest[~near]
+    """Links that join all rows of a bucket that have enough equal tokens, directly or by others.
+
+    Each further step loses some pairs, so a large bucket is split again and again, on other
+    tokens each time, as often as the steps really taken ask for. Rows joined before are not split again.
+    """
+    joined = list(range(len(tokens)))
+
+    def first(row: int) -> int:
+        while joined[row] != row:
+            joined[row] = row = joined[joined[row]]
+        return row
+
+    run = steps = 0
+    while run < runs_needed(steps):
+        group = np.array([first(row) for row in range(len(tokens))])
+        start = np.array([path], np.uint64)
+        start = _mix(start + np.uint64(run)) if run else start
+        waiting = [(np.repeat(start, len(tokens)), np.arange(len(tokens)), 0)]
+        run += 1
+        while waiting:
+            paths, rows, depth = waiting.pop()
+            if (group[rows] == group[rows[0]]).all():
+                continue
+            steps = max(steps, depth)
+            if len(rows) > BUCKET and depth < DEEPEST - DEPTH and (tokens[rows] != tokens[rows[0]]).any():
+                longer, owners = step(paths, rows, tokens)
+                order = np.argsort(longer, kind="stable")
+                longer, owners = longer[order], owners[order]
+                cuts = np.flatnonzero(np.diff(longer)) + 1
+                for some, own in zip(np.split(longer, cuts), np.split(owners, cuts)):
+                    if len(own) > 1:
+                        waiting.append((some, own, depth + 1))
+                continue
+            # A row found similar leaves the rest, so a group of copies takes one comparison each.
+            rest = rows
+            while len(rest) > 1:
+                found, rest = [rest[0]], rest[1:]
+                while found and len(rest):
+                    one = found.pop()
+                    near = (tokens[rest] == tokens[one]).mean(1) >= NEAR
+                    for other in rest[near].tolist():
+                        if (a := first(int(one))) != (b := first(other)):
+                            joined[b] = a
+                            yield int(one), other
+                        found.append(other)
+                    rest = rest[~near]
 
 
 def components(edges: DataFrame) -> DataFrame:

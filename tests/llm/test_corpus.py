@@ -51,6 +51,19 @@ def test_join_in_several_blocks(copies, monkeypatch):
     assert sorted(map(repr, near_duplicates.document_classes(copies).collect())) == whole
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_large_buckets_keep_their_pairs(seed):
+    # Made-up sets: 300 pairs at the threshold among 3,000 that all share a passage.
+    rng = np.random.default_rng(seed)
+    rows = rng.integers(0, 256, (3000, near_duplicates.TOKENS)).astype(np.uint8)
+    rows[:, :24] = rows[0, :24]
+    for i in range(0, 600, 2):
+        rows[i + 1] = rows[i]
+        rows[i + 1, rng.choice(near_duplicates.TOKENS, 13, False)] = rng.integers(0, 256, 13)
+    links = {frozenset(link) for link in near_duplicates.linked_rows(rows, 77 * seed + 5)}
+    assert sum(frozenset((i, i + 1)) in links for i in range(0, 600, 2)) >= 0.99 * 300
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(400, 32))
