@@ -31,6 +31,8 @@ DEPTH = 3
 """Steps of a path before buckets are formed; larger buckets take more."""
 BUCKET = 400
 DEEPEST = 10
+HELD = 40_000
+"""Rows of one path that a task holds; of paths with more, two parts at a time are compared."""
 NEAR = 0.62
 """Share of equal tokens from which two sets are compared whole: 3.5 deviations below 0.8."""
 BLOCK = 800
@@ -248,16 +250,19 @@ def similar_sets(signed: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), taken.column("node"),
                                                   taken.column("tokens")], ["path", "node", "tokens"])
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch], most: float) -> Iterator[pa.RecordBatch]:
+        """Links within each path, without ``path``; rows of paths with over ``most`` come back as they are."""
+        names = ["path", "a", "b"]
+
         def flush(path: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(held)
             nodes = table.column("node").to_pylist()
             tokens = np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.uint8).reshape(-1, TOKENS)
             pairs = list(linked_rows(tokens, path & (1 << 64) - 1))
-            return pa.RecordBatch.from_arrays([pa.array([nodes[p[side]] for p in pairs], pa.binary())
-                                               for side in (0, 1)], ["a", "b"])
+            return pa.RecordBatch.from_arrays([pa.nulls(len(pairs), pa.int64()), *(
+                pa.array([nodes[p[side]] for p in pairs], pa.binary()) for side in (0, 1))], names)
 
-        last, held = None, []
+        last, held, size = None, [], 0
         for batch in batches:
             paths = batch.column("path").to_numpy()
             cuts = [0, *(np.flatnonzero(np.diff(paths)) + 1).tolist(), len(paths)]
@@ -265,15 +270,33 @@ def similar_sets(signed: DataFrame) -> DataFrame:
                 if a == b:
                     continue
                 if last != paths[a]:
-                    if sum(h.num_rows for h in held) > 1:
+                    if held and size > 1:
                         yield flush(last, held)
-                    last, held = int(paths[a]), []
-                held.append(batch.slice(a, b - a))
-        if sum(h.num_rows for h in held) > 1:
+                    last, held, size = int(paths[a]), [], 0
+                held.append(batch.select(["path", "node", "tokens"]).slice(a, b - a))
+                size += b - a
+                if size > most:
+                    yield from (pa.RecordBatch.from_arrays(h.columns, names) for h in held)
+                    held = []
+        if held and size > 1:
             yield flush(last, held)
 
     walked = nodes.select("node", "tokens").mapInArrow(walk, "path long, node binary, tokens binary")
-    edges = walked.repartition("path").sortWithinPartitions("path").mapInArrow(link, "a binary, b binary")
+    folder = new_work_dir(signed.sparkSession, "paths")
+    kind = "path long, a binary, b binary"
+    held = HELD
+    walked.repartition("path").sortWithinPartitions("path").mapInArrow(lambda rows: link(rows, held), kind).write.parquet(folder)
+    linked = signed.sparkSession.read.parquet(folder)
+    edges, large = linked.where("path is null").select("a", "b"), linked.where("path is not null")
+    if not large.isEmpty():
+        # Parts are half as large as what a task holds, and each meets every other one.
+        parts = large.groupBy("path").agg(F.ceil(2 * F.count("*") / HELD).cast("int").alias("parts"))
+        placed = large.join(F.broadcast(parts), "path").withColumn("part", F.pmod(F.xxhash64("a"), "parts"))
+        met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+            F.xxhash64("path", F.least("part", "other"), F.greatest("part", "other")).alias("path"),
+            F.col("a").alias("node"), F.col("b").alias("tokens"))
+        edges = edges.unionByName(met.repartition("path").sortWithinPartitions("path").mapInArrow(
+            lambda rows: link(rows, math.inf), kind).select("a", "b"))
     near = components(edges)
     sizes = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = near.join(sizes, "root").select(

@@ -51,6 +51,12 @@ def test_join_in_several_blocks(copies, monkeypatch):
     assert sorted(map(repr, near_duplicates.document_classes(copies).collect())) == whole
 
 
+def test_paths_too_large_for_a_task(copies, monkeypatch):
+    whole = sorted(map(repr, near_duplicates.document_classes(copies).collect()))
+    monkeypatch.setattr(near_duplicates, "HELD", 3)
+    assert sorted(map(repr, near_duplicates.document_classes(copies).collect())) == whole
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_large_buckets_keep_their_pairs(seed):
     # Made-up sets: 300 pairs at the threshold among 3,000 that all share a passage.
