@@ -15,8 +15,8 @@ SLICE_BYTES = 4 << 20
 """Texts are worked on in slices of about this many bytes, however many rows a batch has."""
 
 # Unicode white space; str.split() would also cut at the separators U+001C to U+001F.
-_SPACE = "\x09-\x0d\x20\x85\xa0  -     　"
-CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+SPACE = "\x09-\x0d\x20\x85\xa0  -     　"
+CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 """A run of white space with the run of other characters that follows it. Tokenisers that
 split before white space never build a token across the start of such a chunk."""
 
