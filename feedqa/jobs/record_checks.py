@@ -228,3 +228,42 @@ TOP_BAD_VALUES_SQL = (
     f"WHERE Age IS NOT NULL AND {_sql_fails(rules.NUMERIC_CAST, 'Age')} GROUP BY ALL) "
     "QUALIFY rank <= 5")
 
+
+def record_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered version of each record in order, with the people fields that changed from the one before."""
+    log = rec.change_log(tables.feed_records(spark, root), PEOPLE_COLUMNS)
+    return log.select("record_id", "version", "dataset_name", "file_id", "line_no", "updated_at", *PEOPLE_COLUMNS, "changed_fields")
+
+
+_VERSIONS_SQL = """
+SELECT *, CAST(row_number() OVER w AS INTEGER) AS version,
+       lag(Name) OVER w AS name_before, lag(Age) OVER w AS age_before, lag(Address) OVER w AS address_before
+FROM (SELECT DISTINCT ON (record_id, file_id, line_no) * FROM feed_records)
+WINDOW w AS (PARTITION BY record_id ORDER BY updated_at NULLS FIRST, file_id, line_no)
+"""
+RECORD_CHANGE_LOG_SQL = f"""
+SELECT record_id, version, dataset_name, file_id, line_no, updated_at, Name, Age, Address,
+       list_filter([CASE WHEN version > 1 AND Name IS DISTINCT FROM name_before THEN 'Name' END,
+                    CASE WHEN version > 1 AND Age IS DISTINCT FROM age_before THEN 'Age' END,
+                    CASE WHEN version > 1 AND Address IS DISTINCT FROM address_before THEN 'Address' END],
+                   lambda c: c IS NOT NULL) AS changed_fields
+FROM ({_VERSIONS_SQL})
+"""
+
+
+def quarantine_follow_up(spark: SparkSession, root: str) -> DataFrame:
+    """Each case of a record that broke the example rules, and the delivery that mended it, if any did yet."""
+    log = rec.change_log(tables.feed_records(spark, root), ())
+    runs = rec.faulty_runs(log, rec.breaks_example_rules())
+    return runs.select("record_id", "version", "dataset_name", "file_id", "line_no", "faulty_versions", "fixed_file_id", "fixed_line_no")
+
+
+QUARANTINE_FOLLOW_UP_SQL = f"""
+WITH v AS (SELECT *, {_sql_fails(rules.MANDATORY, "Name")} OR {_sql_fails(rules.NUMERIC_CAST, "Age")} AS faulty FROM ({_VERSIONS_SQL})),
+r AS (SELECT *, version - row_number() OVER (PARTITION BY record_id, faulty ORDER BY version) AS run FROM v),
+g AS (SELECT record_id, min(version) AS first, count(*) AS faulty_versions FROM r WHERE faulty GROUP BY record_id, run)
+SELECT g.record_id, g.first AS version, a.dataset_name, a.file_id, a.line_no, g.faulty_versions,
+       b.file_id AS fixed_file_id, b.line_no AS fixed_line_no
+FROM g JOIN v a ON a.record_id = g.record_id AND a.version = g.first
+LEFT JOIN v b ON b.record_id = g.record_id AND b.version = g.first + g.faulty_versions
+"""

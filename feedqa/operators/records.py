@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedqa.functions import rules
@@ -57,6 +57,35 @@ def latest_versions(records: DataFrame, key: str = "record_id",
             .select(*[col(c) for c in records.columns]))
 
 
+def change_log(records: DataFrame, compared: tuple[str, ...], key: str = "record_id",
+               order: tuple[str, ...] = ("updated_at", "file_id", "line_no"), line: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
+    """Every version of each key, numbered from 1 in the order that ``latest_versions`` goes by, with the ``compared`` columns
+    that differ from the version before.
+
+    Rows that agree in key and ``line`` are copies of one version. One shuffle by key serves all steps. A key's
+    versions are read in order by one task, which holds only the one before.
+    """
+    versions = Window.partitionBy(key).orderBy(*(F.col(c).asc_nulls_first() for c in order))
+    once = records.repartition(col(key)).dropDuplicates([key, *line])
+    number = F.row_number().over(versions)
+    changed = F.array_compact(F.array(*(
+        F.when((F.col("version") > 1) & ~col(c).eqNullSafe(F.col(f"before_{k}")), F.lit(c)) for k, c in enumerate(compared))))
+    numbered = once.select("*", number.alias("version"), *(
+        F.lag(col(c)).over(versions).alias(f"before_{k}") for k, c in enumerate(compared)))
+    return numbered.withColumn("changed_fields", changed).drop(*(f"before_{k}" for k in range(len(compared))))
+
+
+def faulty_runs(versions: DataFrame, faulty: Column, key: str = "record_id", place: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:
+    """The longest unbroken runs of faulty versions of each key (see ``change_log``): the first one's columns,
+    ``faulty_versions`` and, as ``fixed_<column>`` for each of ``place``, the version that came after the run."""
+    ordered = Window.partitionBy(key).orderBy("version")
+    marked = versions.withColumn("is_faulty", faulty).withColumn("next", F.lead(F.struct(*place)).over(ordered))
+    bad = marked.where("is_faulty").withColumn("run", F.col("version") - F.row_number().over(ordered))
+    first = F.min_by(F.struct(*versions.columns), "version").alias("first")
+    runs = bad.groupBy(key, "run").agg(first, F.count("*").alias("faulty_versions"), F.max(F.struct("version", "next")).alias("last"))
+    return runs.select("first.*", "faulty_versions", *(F.col(f"last.next.{c}").alias(f"fixed_{c}") for c in place))
+
+
 def merge_latest(current: DataFrame | None, updates: DataFrame, key: str = "record_id"
                  ) -> DataFrame:
     """Upsert ``updates`` into ``current``: the latest version of every key of either."""

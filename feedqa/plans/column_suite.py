@@ -135,13 +135,15 @@ def failure_samples(records: DataFrame, report: DataFrame, columns: Sequence[str
 
 
 def write_samples(samples: DataFrame, out: str, partition_by: Sequence[str],
-                  columns: Sequence[str]) -> None:
+                  columns: Sequence[str], key_names: bool = False) -> None:
     """Write samples as headerless CSV, one folder for each value of ``partition_by`` and
-    named by it, replacing everything earlier under ``out``."""
+    named by it, replacing everything earlier under ``out``. With ``key_names`` the folders are
+    named ``<column>=<value>``."""
     (csv_writer(samples.select(*partition_by, *[col(c) for c in columns]).repartition(*partition_by),
                 sep=",", header=False)
      .partitionBy(*partition_by).option("partitionOverwriteMode", "static").mode("overwrite").csv(out))
-    storage.drop_key_names(out)
+    if not key_names:
+        storage.drop_key_names(out)
 
 
 def read_samples(spark: SparkSession, out: str, partition_by: Sequence[str],
@@ -154,7 +156,9 @@ def read_samples(spark: SparkSession, out: str, partition_by: Sequence[str],
     def value(place: int) -> Column:
         # Spark quotes a folder's name, and the path that it reports quotes it again.
         quoted = F.replace(F.element_at(parts, place - len(partition_by) - 1), F.lit("+"), F.lit("%2B"))
-        return F.url_decode(F.replace(F.url_decode(quoted), F.lit("+"), F.lit("%2B")))
+        named = F.url_decode(F.replace(F.url_decode(quoted), F.lit("+"), F.lit("%2B")))
+        key = f"{partition_by[place]}="
+        return F.when(named.startswith(key), F.substr(named, F.lit(len(key) + 1))).otherwise(named)
 
     return unquote_null_marker(rows.select(
         *[value(i).alias(name) for i, name in enumerate(partition_by)], *[col(c) for c in columns]))

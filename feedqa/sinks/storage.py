@@ -32,6 +32,11 @@ def exists(uri: str) -> bool:
     return fs.get_file_info(path).type != pafs.FileType.NotFound
 
 
+def is_dir(uri: str) -> bool:
+    fs, path = filesystem(uri)
+    return fs.get_file_info(path).type == pafs.FileType.Directory
+
+
 def make_dirs(uri: str) -> None:
     fs, path = filesystem(uri)
     fs.create_dir(path, recursive=True)
@@ -52,6 +57,19 @@ def remove_own_dir(uri: str) -> None:
         fs.delete_dir(path)
 
 
+def remove_own_files(uri: str, mark: str) -> None:
+    """Remove the files of a folder whose names start with ``mark``, which only this run gives, and the folder if
+    that leaves it empty."""
+    fs, path = filesystem(uri)
+    if fs.get_file_info(path).type != pafs.FileType.Directory:
+        return
+    for info in fs.get_file_info(pafs.FileSelector(path)):
+        if info.type == pafs.FileType.File and info.base_name.lstrip(".").startswith(mark):
+            fs.delete_file(info.path)
+    if not fs.get_file_info(pafs.FileSelector(path)):
+        fs.delete_dir(path)
+
+
 def drop_key_names(uri: str) -> None:
     """Rename the ``key=value`` folders that a partitioned write left under ``uri`` to ``value``.
     Files move one by one, as object stores have no folders to rename."""

@@ -37,18 +37,21 @@ def read_table(spark: SparkSession, url: str, table: str, user: str, password: s
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, user: str, password: str,
-               column: str, **options: str) -> tuple[int, int]:
-    """The smallest and largest value of ``column``, computed by the database."""
+               column: str, **options: str) -> tuple[int, int] | None:
+    """The smallest and largest value of ``column``, computed by the database; None for a table without any."""
     row = (spark.read.format("jdbc").option("url", url)
            .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
            .option("user", user).option("password", password).options(**options).load().first())
-    return int(row["lo"]), int(row["hi"])
+    return None if row["lo"] is None else (int(row["lo"]), int(row["hi"]))
 
 
 def read_table_in_ranges(spark: SparkSession, url: str, table: str, user: str, password: str,
                          partition_column: str, num_partitions: int, **options: str) -> DataFrame:
     """``read_table_partitioned`` with bounds taken from the table itself, so the ranges
-    split the actual keys evenly by value."""
-    lo, hi = key_bounds(spark, url, table, user, password, partition_column, **options)
+    split the actual keys evenly by value. A table without keys is read over one connection."""
+    bounds = key_bounds(spark, url, table, user, password, partition_column, **options)
+    if bounds is None:
+        return read_table(spark, url, table, user, password, **options)
+    lo, hi = bounds
     return read_table_partitioned(spark, url, table, user, password, partition_column, lo, hi + 1,
                                   num_partitions, **options)

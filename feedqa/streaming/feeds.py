@@ -122,12 +122,7 @@ def archive_stream(spark: SparkSession, source: str, archive_folder: str, run_da
         planned = archive.archive_targets(objects, archive_folder, run_date).withColumn(
             "target_location", locate(F.col("target_path")))
         planned = written(planned, "archive-plan")
-        done = _completed_batches(manifests) if storage.exists(manifests) else []
-        earlier = [p for p in done if not p.endswith(f"batch_id={batch_id}")]
-        known = planned.select("source_path", "target_path")
-        if earlier:
-            known = known.unionByName(spark.read.parquet(*earlier).select("source_path", "target_path"))
-        archive.refuse_clashes(known)
+        archive.claim_targets(planned, f"{manifests.rstrip('/')}/_claims")
         scratch = archive.scratch_for(spark, archive_folder, locate)
         copied = (planned.select("source_path", "location", "target_path", "target_location",
                                  F.lit(scratch).alias("scratch"))

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from feedqa.__main__ import find_job, main
+from feedqa.plans.config import ConfigError
 
 
 def test_cli_writes_result(spark, sf001, scratch):
@@ -46,3 +47,33 @@ def test_cli_checks_columns(spark, scratch, options):
     got = {r["column_name"]: r["status"] for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {"Name": "FAIL", "Age": "PASS"}
     assert os.listdir(f"{scratch}/samples/Name_not_null")
+
+
+def test_cli_converts_checks_and_loads_files(spark, scratch):
+    # Made-up feed files and config.
+    os.makedirs(f"{scratch}/in")
+    for name, text in (("good", "Name,Age\nAnn,42\nBob,7\n"), ("bad", "Name,Age\n,42\nBob,x\n")):
+        with open(f"{scratch}/in/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    with open(f"{scratch}/configs.json", "w", encoding="utf-8") as file:
+        json.dump([{"dataset_name": "people", "s3_path": "s3://b/people", "expected_columns": ["Age", "Name"], "numeric_values": ["Age"]}], file)
+    convert = ["convert_objects", f"{scratch}/in", "--configs", f"{scratch}/configs.json", "--dataset", "people", "--run-date",
+               "2024-02-29", "--folder"]
+    assert main([*convert, f"{scratch}/a"]) == 0 and main([*convert, f"{scratch}/b", "--fail"]) == 1
+    (made,) = [f"{base}/{name}" for base, _, names in os.walk(f"{scratch}/a") for name in names]
+    assert made.endswith("/in/good_20240229.csv") and open(made, encoding="utf-8").read() == "42|Ann\n7|Bob\n"
+
+    check = ["check_objects", f"{scratch}/in/good.csv", "--expected-count", "2", "--fail", "--rules"]
+    assert main([*check, '{"Age": ["is_numeric", "column_count"]}', "--samples", f"{scratch}/c"]) == 0
+    assert main([*check, '{"Age": ["min_row_count"]}', "--samples", f"{scratch}/d"]) == 1
+    with pytest.raises(ConfigError):
+        main([*check, '{"Age": ["is_email"]}', "--samples", f"{scratch}/e"])
+
+    assert main(["load_objects", f"{scratch}/in", "--table", f"{scratch}/table"]) == 0
+    assert main(["load_objects", f"{scratch}/in", "--table", f"{scratch}/table", "--fail"]) == 1
+
+
+def test_failed_rules_set_the_exit_status(spark, sf001):
+    assert main(["validate_all_datasets", sf001, "--fail"]) == 1
+    with pytest.raises(SystemExit):
+        main(["latest_record_version", sf001, "--fail"])

@@ -11,6 +11,7 @@ import pytest
 from feedqa.jobs import exports, feeds
 from feedqa.plans import config as cfg
 from feedqa.sinks.files import DeliveryError
+from feedqa.sources import jdbc
 
 RUN = dt.date(2023, 8, 31)
 
@@ -104,3 +105,29 @@ def test_redelimit_files_runs_again_after_a_failed_write(spark, scratch):
     got = feeds.redelimit_files(spark, manifest, f"{scratch}/out", RUN).collect()
     assert sorted(r["rows_written"] for r in got) == [1, 1]
     assert sorted(os.listdir(f"{scratch}/out/in")) == ["a_20230831.csv", "b_20230831.csv"]
+
+
+def test_redelimit_files_runs_again_after_a_failed_move(spark, scratch):
+    # Made-up feeds; a file stands where the second one's folder belongs.
+    rows = []
+    for k in range(3):
+        source = write(f"{scratch}/src/{k}.csv", f"Name,Age,Address\nx{k},1,y\n")
+        rows.append((k, f"s3://bk/in{k}/a.csv", dt.datetime(2023, 1, 1), source))
+    manifest = spark.createDataFrame(rows, "file_id long, path string, landed_at timestamp, location string")
+    blocker = write(f"{scratch}/out/in1", "in the way")
+    with pytest.raises(Exception):
+        feeds.redelimit_files(spark, manifest, f"{scratch}/out", RUN)
+    assert not [name for _, _, names in os.walk(f"{scratch}/out") for name in names if name != "in1"]
+    os.rename(blocker, f"{scratch}/elsewhere")
+    got = feeds.redelimit_files(spark, manifest, f"{scratch}/out", RUN).collect()
+    assert sorted(r["rows_written"] for r in got) == [1, 1, 1]
+    assert [tuple(r) for r in feeds.read_delimited(spark, f"{scratch}/out/in1/a_20230831.csv").collect()] == [("x1", "1", "y")]
+
+
+def test_empty_database_table_is_read_over_one_connection(spark, scratch, monkeypatch):
+    empty = spark.createDataFrame([], "id long, name string")
+    monkeypatch.setattr(jdbc, "key_bounds", lambda *args, **options: None)  # what a database says of no rows
+    monkeypatch.setattr(jdbc, "read_table", lambda *args, **options: empty)
+    out = exports.export_database_table(spark, "jdbc:x://host/db", "accounts", "reader", "made-up", "id", 4, f"{scratch}/out",
+                                        "accounts.csv")
+    assert out.collect() == [] and os.path.getsize(f"{scratch}/out/accounts.csv") == 0

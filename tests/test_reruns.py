@@ -63,7 +63,7 @@ def test_samples_replace_old_ones_under_dynamic_overwrite(spark, growing, scratc
     storage.make_dirs(f"{out}/old_rule")
     storage.write_empty(f"{out}/old_rule/part.csv")
     saved = delivery.failure_sink(session, growing, out=out)
-    assert {r.check_id for r in saved.select("check_id").distinct().collect()} == {
+    assert {f"check_id={r.check_id}" for r in saved.select("check_id").distinct().collect()} == {
         n for n in os.listdir(out) if not n.startswith(("_", "."))}
     assert not os.path.exists(f"{out}/old_rule")
 

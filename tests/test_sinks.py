@@ -7,8 +7,8 @@ import os
 
 import pytest
 
-from feedqa.jobs import exports
-from feedqa.sinks import files as sinks
+from feedqa.jobs import delivery, exports
+from feedqa.sinks import archive, files as sinks
 from feedqa.sources import csv as csv_source
 
 # Made-up values chosen to break naive CSV handling.
@@ -104,3 +104,20 @@ def test_failed_write_leaves_no_staging_folder(spark, scratch):
     with pytest.raises(Exception, match="broken row"):
         sinks.write_single_file(df.selectExpr("cast(v AS string) AS v"), f"{scratch}/f", "f.csv")
     assert not os.path.exists(f"{scratch}/f") or os.listdir(f"{scratch}/f") == []
+
+
+def test_targets_belong_to_one_source_for_good(spark, scratch):
+    def planned(*pairs):
+        return spark.createDataFrame(pairs, "source_path string, target_path string")
+
+    archive.claim_targets(planned(("s3://a/x", "s3://c/x"), ("s3://a/y", "s3://c/y")), f"{scratch}/claims")
+    archive.claim_targets(planned(("s3://a/x", "s3://c/x"), ("s3://a/z", "s3://c/z")), f"{scratch}/claims")
+    with pytest.raises(archive.ArchiveError):
+        archive.claim_targets(planned(("s3://b/new", "s3://c/new"), ("s3://b/z", "s3://c/z")), f"{scratch}/claims")
+    archive.claim_targets(planned(("s3://d/new", "s3://c/new")), f"{scratch}/claims")
+
+
+def test_failure_samples_name_their_check(spark, sf001, scratch):
+    assert delivery.failure_sink(spark, sf001, out=f"{scratch}/samples").count() > 0
+    folders = [name for name in os.listdir(f"{scratch}/samples") if os.path.isdir(f"{scratch}/samples/{name}")]
+    assert folders and all(name.startswith("check_id=") for name in folders)
