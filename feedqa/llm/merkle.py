@@ -11,6 +11,8 @@ Proofs go down the same levels: a node's proof is its own siblings, then the pro
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def _levels(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     """From leaves with ``tree``, ``place``, ``size`` and ``hash``: the levels below the roots, with each
     node's ``step``, and the ``tree`` and ``hash`` of every root."""
     spark = leaves.sparkSession
-    levels, roots, nodes = [], leaves.where("size = 1").select("tree", "hash"), leaves.where("size > 1")
+    levels, roots, nodes = [], [leaves.where("size = 1").select("tree", "hash")], leaves.where("size > 1")
     most = leaves.agg(F.max("size")).first()[0] or 0
     while most > 1:
         folder = new_work_dir(spark, "level")
@@ -77,9 +79,9 @@ def _levels(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
         parents = levels[-1].where(F.col("place") % arity == 0).select(
             "tree", F.expr(f"place div {arity}").alias("place"), F.ceil(F.col("size") / arity).alias("size"),
             F.sha2(F.concat("hash", "step.after"), 256).alias("hash"))
-        roots = roots.unionByName(parents.where("size = 1").select("tree", "hash"))
+        roots.append(parents.where("size = 1").select("tree", "hash"))
         nodes, most = parents.where("size > 1"), -(-most // arity)
-    return levels, roots
+    return levels, reduce(DataFrame.unionByName, roots)
 
 
 def _with_proofs(leaves: DataFrame, levels: list[DataFrame], above: DataFrame, arity: int) -> DataFrame:
@@ -91,13 +93,15 @@ def _with_proofs(leaves: DataFrame, levels: list[DataFrame], above: DataFrame, a
     proof = F.concat(F.array("step"), "proof").alias("proof")
     parent = F.expr(f"place div {arity}")
     top = above.withColumn("parent", F.lit(0).cast("long"))
-    up = top
+    spark, up = leaves.sparkSession, top
     for below, level in reversed(list(zip(levels, levels[1:]))):
         down = level.withColumn("parent", parent).join(up, ["tree", "parent"]).select(
             "tree", F.col("place").alias("parent"), *said, proof)
         # The roots of trees that have no nodes on this level stand here.
         ended = below.where(f"place = 0 and size <= {arity}").select("tree")
-        up = down.unionByName(top.join(ended, "tree", "left_semi"))
+        folder = new_work_dir(spark, "proofs")
+        down.unionByName(top.join(ended, "tree", "left_semi")).write.parquet(folder)
+        up = spark.read.parquet(folder)
     several = levels[0].withColumn("parent", parent).join(up, ["tree", "parent"])
     return several.select(*leaves.columns, *said, proof).unionByName(lone)
 
