@@ -32,7 +32,7 @@ MISSED = 1e-9
 CLOSE, NEAR, NEAR_LEADERS = 0.9, 0.6, 0.5
 """Estimates from which a document stands for another in its list, from which two documents of a list get into one
 class, and from which two that stand for others do."""
-LIST_ROWS = 5000
+LIST_ROWS = 2000
 """Rows of a list that one task reads; longer lists are dealt over several."""
 BLOCK = 800_000
 """Shingles in one block of a class, a thousand more being counted for each document."""
@@ -94,46 +94,68 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def linked_in_lists(lists: np.ndarray, sketches: np.ndarray, near: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows linked to others, these others, and the rows that stand for their list.
+    """Rows, the rows of the same list that they are linked to, and the rows that stand for their list.
 
-    ``lists`` numbers the rows' lists in ascending order. The first row left in a list meets all others; those very
-    close to it leave, since whatever is similar to them is near that row too.
+    ``lists`` numbers the rows' lists in ascending order. The first row left in a list meets those not yet connected
+    with it, and those very close to it leave. A list is done once all its rows are connected, so that a
+    group of copies takes one comparison each, and no more links than rows come of it.
     """
-    rest, links, leaders = np.arange(len(lists)), [], []
+    rest, group, links, leaders = np.arange(len(lists)), np.arange(len(lists)), [], []
     while len(rest):
         start = np.flatnonzero(np.diff(lists[rest], prepend=-1))
-        leader = np.repeat(rest[start], np.diff([*start, len(rest)]))
-        similar = estimated_similarity(sketches[rest], sketches[leader])
-        found = (similar >= near) & (rest != leader)
-        links.append((rest[found], leader[found]))
+        sizes = np.diff([*start, len(rest)])
         leaders.append(rest[start])
-        rest = rest[(similar < CLOSE) & (rest != leader)]
+        leader = np.repeat(rest[start], sizes)
+        apart = group[rest] != group[leader]
+        similar = np.zeros(len(rest))
+        similar[apart] = estimated_similarity(sketches[rest[apart]], sketches[leader[apart]])
+        found = similar >= near
+        _, first = np.unique(group[rest[found]], return_index=True)  # one link connects a whole group
+        a, b = rest[found][first], leader[found][first]
+        links.append((a, b))
+        joined = np.arange(len(lists))
+        joined[group[a]] = group[b]
+        group = joined[group]
+        several = np.add.reduceat(group[rest] != group[leader], start) > 0
+        rest = rest[(similar < CLOSE) & (rest != leader) & np.repeat(several, sizes)]
     return *(np.concatenate([link[side] for link in links]) for side in (0, 1)), np.sort(np.concatenate(leaders))
 
 
 def _link_lists(batches: Iterator[pa.RecordBatch], near: float) -> Iterator[pa.RecordBatch]:
     """Links within lists that come one after the other; ``value`` is NULL there. Rows that stand for a list dealt over
     several tasks are returned with their ``value`` and sketch."""
-    held = None
-    for batch in batches:
-        rows = pa.Table.from_batches([*(held or []), batch]).combine_chunks()
+    names = ["value", "a", "b", "sketch"]
+
+    def link(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = rows.combine_chunks()
         keys = np.stack([rows.column(name).to_numpy() for name in ("value", "part")])
         lists = np.cumsum((np.diff(keys, prepend=keys[:, :1]) != 0).any(0))
         sketches = np.full((rows.num_rows, RETAINED), _PAD, np.int32)
-        column = rows.column("sketch").chunk(0)
-        sizes = np.diff(column.offsets.to_numpy())
-        sketches[np.arange(RETAINED) < sizes[:, None]] = column.flatten().to_numpy()
-        ids = rows.column("id").to_numpy()
+        column, ids = rows.column("sketch").chunk(0), rows.column("id").to_numpy()
+        sketches[np.arange(RETAINED) < np.diff(column.offsets.to_numpy())[:, None]] = column.flatten().to_numpy()
         a, b, leaders = linked_in_lists(lists, sketches, near)
         yield pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64()), pa.array(ids[a]), pa.array(ids[b]),
-                                          pa.nulls(len(a), column.type)], ["value", "a", "b", "sketch"])
-        known = sum(part.num_rows for part in held or [])
-        told = rows.take(pa.array(leaders[(leaders >= known) & (rows.column("parts").to_numpy()[leaders] > 1)]))
-        for part in told.to_batches():
-            yield pa.RecordBatch.from_arrays([part.column("value"), part.column("id"), part.column("id"), part.column("sketch")],
-                                             ["value", "a", "b", "sketch"])
-        # The last list may go on in the next batch, where its leaders meet the other rows.
-        held = rows.take(pa.array(leaders[lists[leaders] == lists[-1]])).to_batches() if len(lists) else held
+                                          pa.nulls(len(a), column.type)], names)
+        told = leaders[rows.column("parts").to_numpy()[leaders] > 1]
+        for part in rows.take(pa.array(told)).to_batches():
+            yield pa.RecordBatch.from_arrays([part.column("value"), part.column("id"), part.column("id"), part.column("sketch")], names)
+
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = np.stack([batch.column(name).to_numpy() for name in ("value", "part")])
+        starts = [0, *(np.flatnonzero((np.diff(keys) != 0).any(0)) + 1).tolist()] if batch.num_rows else []
+        if starts and held and tuple(keys[:, 0]) != last:
+            yield from link(pa.Table.from_batches(held))
+            held = []
+        if len(starts) > 1:  # the last list may go on in the next batch
+            yield from link(pa.Table.from_batches([*held, batch.slice(0, starts[-1])]))
+            held = []
+        if starts:
+            held.append(batch.slice(starts[-1]))
+            last = tuple(keys[:, -1])
+    if held:
+        yield from link(pa.Table.from_batches(held))
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -143,23 +165,23 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "inverted-lists")
     entries.groupBy("value").agg(F.count("*").alias("n")).where("n > 1").write.parquet(folder)
     # Values that no other document retains are the rarest; they come first without a list.
-    shared = join_counted(entries, spark.read.parquet(folder), "value").groupBy("id").agg(
+    shared = join_counted(entries, spark.read.parquet(folder).hint("merge"), "value").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("n", "value"))).alias("lists"))
     size, needed = F.size("sketch"), F.array(*(F.lit(k - shared_at_least(k) + 1) for k in range(1, RETAINED + 1)))
     chosen = nodes.join(shared, "id").withColumn("left", F.element_at(needed, size) - size + F.size("lists")).where("left > 0")
     short = F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int"))
     parts = F.ceil(F.col("list.n") / LIST_ROWS).cast("int")
     rows = chosen.select("id", short.alias("sketch"), F.explode(F.slice("lists", 1, F.col("left"))).alias("list")).select(
-        F.col("list.value").alias("value"), F.pmod(F.xxhash64("id", "list.value"), parts).cast("int").alias("part"),
+        F.col("list.value").alias("value"), F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"),
         parts.alias("parts"), "id", "sketch")
     kind = "value long, a long, b long, sketch array<int>"
     folder = new_work_dir(spark, "list-links")
-    (rows.repartition("value", "part").sortWithinPartitions("value", "part")
+    (rows.repartition("value", "part").sortWithinPartitions("value", "part", "id")
      .mapInArrow(lambda batches: _link_lists(batches, NEAR), kind).write.parquet(folder))
     found = spark.read.parquet(folder)
     leaders = found.where("value is not null").select("value", F.lit(0).alias("part"), F.lit(1).alias("parts"),
                                                       F.col("a").alias("id"), "sketch")
-    between = leaders.repartition("value").sortWithinPartitions("value").mapInArrow(
+    between = leaders.repartition("value").sortWithinPartitions("value", "id").mapInArrow(
         lambda batches: _link_lists(batches, NEAR_LEADERS), kind)
     return found.where("value is null").unionByName(between).select("a", "b")
 
@@ -210,8 +232,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _confirmed(members: DataFrame) -> DataFrame:
-    """Components by whole sets, from the ``id``, ``class``, ``n_shingles`` and ``text`` of candidates.
+def _confirmed(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Components by whole sets, from candidates with ``id``, ``class`` and ``n_shingles`` and the texts of their rows.
 
     A class of one block is compared at once. In larger ones, some documents stand in all blocks and so connect
     them. Only what is not connected to most of its class then has to meet the other blocks.
@@ -220,7 +242,7 @@ def _confirmed(members: DataFrame) -> DataFrame:
 
     def compared(rows: DataFrame, label: str) -> DataFrame:
         folder = new_work_dir(spark, label)
-        (rows.select("class", "block", "meets", "id", "text").repartition("class", "block", "meets")
+        (rows.select("class", "block", "meets", "id", "row", "check").join(texts, ["row", "check"]).drop("row", "check").repartition("class", "block", "meets")
          .sortWithinPartitions("class", "block", "meets", "id").mapInArrow(_compare, "a long, b long").write.parquet(folder))
         return spark.read.parquet(folder)
 
@@ -243,8 +265,8 @@ def _confirmed(members: DataFrame) -> DataFrame:
     rows = members.join(main, "class").join(placed.select("id", "root"), "id").withColumn("apart", F.col("root") != F.col("main"))
     dealt = F.sequence(F.lit(0), F.col("loose") - 1)
     loose = rows.where("apart").withColumn("meets", F.pmod(F.xxhash64("id"), "loose").cast("int")).select(
-        "class", F.explode(every).alias("block"), "meets", "id", "text")
-    others = rows.select("class", F.col("own").alias("block"), F.explode(dealt).alias("meets"), "id", "text")
+        "class", F.explode(every).alias("block"), "meets", "id", "row", "check")
+    others = rows.select("class", F.col("own").alias("block"), F.explode(dealt).alias("meets"), "id", "row", "check")
     return components(links.unionByName(compared(loose.unionByName(others), "loose-links")))
 
 
@@ -292,7 +314,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     sizes = members.groupBy("class").agg(F.count("*").alias("n"), F.sum(F.col("n_shingles") + 1000).alias("cost"))
     sizes = sizes.select("class", "n", F.col("n").alias("size"), F.ceil(F.col("cost") / BLOCK).cast("int").alias("blocks"))
     members = join_counted(members, sizes, "class").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")).drop("n")
-    found = _confirmed(members.join(named.select("row", "check", "text"), ["row", "check"]))
+    folder = new_work_dir(spark, "members")
+    members.write.parquet(folder)
+    found = _confirmed(spark.read.parquet(folder), named.select("row", "check", "text"))
 
     folder = new_work_dir(spark, "components")
     placed = nodes.select("id", "set", "least", "n").join(found.withColumnRenamed("node", "id"), "id", "left").select(
