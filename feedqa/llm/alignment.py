@@ -2,11 +2,12 @@
 
 Both tokenizers cut the same bytes. Where tokens of both end together, a document falls apart into groups
 that can be matched one by one. The cuts are found by dividing: a common end near the middle of an
-interval, by bisection, parts it in two, and an interval without one is a group.
+interval, by bisection, parts it in two, and an interval without one is a group. All intervals of a slice
+of documents are divided at the same time.
 
-Words repeat, so each is aligned once for a slice of documents. A slice also asks once for each pair of
-ids that it links, and gets back in how many documents of the corpus the pair is linked. No table of all
-pairs is held anywhere.
+Words repeat, so each is aligned once for a slice. A slice also asks once for each pair of ids that it
+links, and gets back in how many documents of the corpus the pair is linked. No table of all pairs is
+held anywhere.
 """
 
 from __future__ import annotations
@@ -14,44 +15,52 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedqa.llm.texts import CACHED_LENGTH, SPACE, read_definition, slices, tokenizer_path
+from feedqa.llm.texts import SPACE, read_definition, slices, tokenizer_path
 from feedqa.session import new_work_dir, ship_self
 from feedqa.tables import read_table
 
-SLICE_BYTES = 8 << 20
-CACHED_CHUNKS = 150_000
+_TOGETHER = 20_000  # chunks that a tokenizer gets at once
 _MARK = "▁"
 
 
-def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Cut two ascending lists with the same last value at all values they share. Each group is given
-    by the number of values of ``a`` and of ``b`` up to its end."""
-    found, waiting = [], [(0, len(a), 0, len(b))]
-    while waiting:
-        a0, a1, b0, b1 = waiting.pop()
-        middle, last = (a0 + a1 - 1) // 2, a1 - 1
-        for away in range(max(middle - a0, last - 1 - middle) + 1):
-            for i in (middle - away, middle + away):
-                if a0 <= i < last:
-                    j = bisect_left(b, a[i], b0, b1 - 1)
-                    if j < b1 - 1 and b[j] == a[i]:
-                        break
-            else:
-                continue
-            waiting += [(i + 1, a1, j + 1, b1), (a0, i + 1, b0, j + 1)]
-            break
-        else:
-            found.append((a1, b1))
-    return found
+def common_ends(a: np.ndarray, b: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which values of ``a`` are in ``b`` too, both ascending, as booleans.
+
+    ``starts`` and ``ends`` part ``a`` into intervals whose last values are known to be in ``b``.
+    """
+    cut = np.zeros(len(a), bool)
+    cut[ends - 1] = True
+    low, high = starts, ends - 1
+    while len(low := low[some := low < high]):
+        high = high[some]
+        middle, found = (low + high - 1) // 2, np.full(len(low), -1)
+        left, near, far = np.arange(len(low)), 0, 1
+        while len(left):  # twice as far from the middle each time
+            away = np.repeat(np.arange(near, far), 2) * np.tile([-1, 1], far - near)
+            at = middle[left, None] + away
+            inside = (at >= low[left, None]) & (at < high[left, None])
+            value = a[np.where(inside, at, low[left, None])]
+            shared = inside & (b[np.searchsorted(b, value)] == value)
+            hit = shared.any(1)
+            found[left[hit]] = at[hit, shared[hit].argmax(1)]
+            left = left[~hit]
+            left = left[far <= high[left] - middle[left]]
+            near, far = far, 2 * far
+        split = found >= 0
+        cut[found[split]] = True
+        low, high = np.concatenate([low[split], found[split] + 1]), np.concatenate([found[split], high[split]])
+    return cut
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -62,12 +71,43 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(256 + k): byte for k, byte in enumerate(others)}
 
 
+class Tokens(NamedTuple):
+    """Token ids of many chunks, where each chunk's ids end, and the byte where each token ends."""
+    ids: np.ndarray
+    chunk_ends: np.ndarray
+    ends: np.ndarray
+
+
+class Aligned(NamedTuple):
+    """Documents as chunks: ``used`` holds the chunks of all, up to ``doc_ends``. Per chunk, ``numbers`` counts tokens of both
+    kinds, groups and links, and ``groups`` writes the groups; links are ``a << 32 | b``, up to ``link_ends``."""
+    used: np.ndarray
+    doc_ends: np.ndarray
+    numbers: np.ndarray
+    groups: pa.Array
+    links: np.ndarray
+    link_ends: np.ndarray
+
+    def doc_groups(self) -> pa.Array:
+        """The groups of each document as text, each followed by a semicolon."""
+        return _joined(self.groups.take(pa.array(self.used)), self.doc_ends)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; sorting beats NumPy's hashing here."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
+def _joined(texts: pa.Array, ends: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), texts), pa.scalar("", pa.large_string()))
+
+
 class Aligner:
     """Aligns a byte-level ``tokenizers`` definition with a ``sentencepiece`` model that adds a space.
 
     Texts are cut into chunks that both tokenise alone: before white space that follows another
-    character, but not where a piece of the model joins the two. An aligned chunk is its number of tokens of
-    each kind, its groups as text and its links, each as ``a << 32 | b``; None if tokens don't give its bytes.
+    character, but not where a piece of the model joins the two.
     """
 
     def __init__(self, definition: str, model: bytes):
@@ -79,53 +119,71 @@ class Aligner:
         self._a.no_truncation()
         self._a.no_padding()
         self._a.encode_special_tokens = True
-        alphabet = byte_alphabet()
-        self._a_bytes = {i: bytes(alphabet[c] for c in token) for token, i in self._a.get_vocab(False).items()}
+        alphabet, names = byte_alphabet(), {i: token for token, i in self._a.get_vocab(False).items()}
+        a_bytes = [bytes(alphabet[c] for c in names.get(i, "")) for i in range(max(names) + 1)]
         self._b = SentencePieceProcessor(model_proto=model)
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
-        self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(_MARK, " ").encode()
-                         for i, p in enumerate(pieces)]
+        b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(_MARK, " ").encode()
+                   for i, p in enumerate(pieces)]
+        self._bytes = a_bytes, b_bytes
+        self._lengths = tuple(np.fromiter(map(len, some), np.int64, len(some)) for some in self._bytes)
         self._lone_mark = self._b.piece_to_id(_MARK)
+        # An id within its part of a group, and one at the end of it.
+        self._written = tuple(pa.array([f"{i}{mark}" for mark in marks for i in range(len(some))], pa.large_string())
+                              for some, marks in zip(self._bytes, (",|", ",;")))
         glue = "".join({c for p in pieces for c in re.findall(f"[{SPACE}]", p[1:])})
         if any(_MARK in p.lstrip(_MARK) for p in pieces):
-            self.chunks = re.compile(r"(?s).+")
+            self._chunks = re.compile(r"(?s).+")
         else:
             more = f"(?:[{glue}][{SPACE}]*[^{SPACE}]+)*(?:[{glue}][{SPACE}]*\\Z)?" if glue else ""
-            self.chunks = re.compile(f"[{SPACE}]*[^{SPACE}]+{more}|[{SPACE}]+")
-        self._known: dict[str, tuple[int, int, int, str, list[int]] | None] = {}
-
-    def align(self, chunks: set[str]) -> dict[str, tuple[int, int, int, str, list[int]] | None]:
-        """Every chunk with its numbers of tokens and groups, its groups and its links."""
-        if len(self._known) > CACHED_CHUNKS:
-            self._known.clear()
-        new = list(chunks.difference(self._known))
-        # The model puts a space before whatever it gets: the chunk's own, or one more to drop.
-        spaced = [chunk[0] == " " for chunk in new]
-        pieces = self._b.encode([c[1:] if s else c for c, s in zip(new, spaced)], num_threads=1)
-        made = {}
-        for chunk, own, a, b in zip(new, spaced, self._a.encode_batch_fast(new, add_special_tokens=False), pieces):
-            if own and len(chunk) == 1:
-                b = [self._lone_mark]
-            elif not own and b[0] == self._lone_mark:
-                b = b[1:]
-            made[chunk] = self._align_ids(chunk.encode(), a.ids, b)
-        found = {chunk: self._known[chunk] for chunk in chunks if chunk in self._known} | made
-        self._known.update((chunk, one) for chunk, one in made.items() if len(chunk) <= CACHED_LENGTH)
-        return found
-
-    def _align_ids(self, text: bytes, a: list[int], b: list[int]) -> tuple[int, int, int, str, list[int]] | None:
-        a_parts, b_parts = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if b"".join(a_parts) != text or b"".join(b_parts) != text:
-            return None
-        a_ends, b_ends = np.cumsum([*map(len, a_parts)]).tolist(), np.cumsum([*map(len, b_parts)]).tolist()
-        groups, links, i, j = [], [], 0, 0
-        for a1, b1 in common_ends(a_ends, b_ends):
-            groups.append(f"{','.join(map(str, a[i:a1]))}|{','.join(map(str, b[j:b1]))}")
-            while i < a1:  # inside a group, the token that ends first makes way for the next one
-                links.append(a[i] << 32 | b[j])
-                one, other = a_ends[i], b_ends[j]
-                i, j = i + (one <= other), j + (other <= one)
-        return len(a), len(b), len(groups), ";".join(groups), links
+            self._chunks = re.compile(f"[{SPACE}]*[^{SPACE}]+{more}|[{SPACE}]+")
+
+    def _encode(self, chunks: list[str]) -> tuple[Tokens, Tokens, np.ndarray]:
+        """The tokens of both kinds, none for chunks that either kind doesn't give back, and where that is so."""
+        ids: tuple[list, list] = [], []
+        for k in range(0, len(chunks), _TOGETHER):
+            some = chunks[k:k + _TOGETHER]
+            ids[0].extend(one.ids for one in self._a.encode_batch_fast(some, add_special_tokens=False))
+            # The model puts a space before whatever it gets: the chunk's own, or one more to drop.
+            pieces = self._b.encode([c[1:] if c[0] == " " else c for c in some], num_threads=1)
+            ids[1].extend([self._lone_mark] if c == " " else p if c[0] == " " else p[1:] for c, p in zip(some, pieces))
+        texts = [chunk.encode() for chunk in chunks]
+        bad = np.zeros(len(chunks), bool)
+        for own, table in zip(ids, self._bytes):
+            bad |= np.fromiter((b"".join([table[i] for i in one]) != text for one, text in zip(own, texts)), bool, len(texts))
+        found = []
+        for own, lengths in zip(ids, self._lengths):
+            own = [[] if wrong else one for one, wrong in zip(own, bad.tolist())] if bad.any() else own
+            flat = np.fromiter(chain.from_iterable(own), np.int64)
+            found.append(Tokens(flat, np.cumsum([0, *map(len, own)]), np.cumsum(lengths[flat])))
+        return *found, bad
+
+    def align(self, texts: list[str | None]) -> Aligned:
+        """Align texts, each with a space before it. A text that can't be aligned has no chunks."""
+        cut = [self._chunks.findall(f" {text}") if text else [] for text in texts]
+        place = {chunk: k for k, chunk in enumerate(set().union(*cut))}
+        a, b, bad = self._encode(list(place))
+        if bad.any():
+            wrong = {chunk for chunk, one in zip(place, bad.tolist()) if one}
+            cut = [chunks if wrong.isdisjoint(chunks) else [] for chunks in cut]
+        doc_ends = np.cumsum([0, *map(len, cut)])
+        used = np.fromiter((place[chunk] for chunks in cut for chunk in chunks), np.int64, doc_ends[-1])
+        some = np.diff(a.chunk_ends) > 0
+        ends = common_ends(a.ends, b.ends, a.chunk_ends[:-1][some], a.chunk_ends[1:][some])
+        b_last = np.searchsorted(b.ends, a.ends[ends])
+        b_end = np.zeros(len(b.ids), bool)
+        b_end[b_last] = True
+        # Tokens in the order of writing: those of both kinds up to a common end, the first kind's before.
+        order = np.argsort(np.concatenate([2 * (np.cumsum(ends) - ends), 2 * (np.cumsum(b_end) - b_end) + 1]), kind="stable")
+        both = pa.concat_arrays([table.take(pa.array(ids + last * (len(table) // 2))) for table, ids, last in
+                                 zip(self._written, (a.ids, b.ids), (ends, b_end))]).take(pa.array(order))
+        # Between two ends of either kind, one token of each covers the text: that is a link.
+        parts = _distinct(np.concatenate([a.ends, b.ends]))
+        links = a.ids[np.searchsorted(a.ends, parts)] << 32 | b.ids[np.searchsorted(b.ends, parts)]
+        bytes_before = np.concatenate([[0], a.ends])[a.chunk_ends]
+        link_ends, groups = np.searchsorted(parts, bytes_before, "right"), np.concatenate([[0], np.cumsum(ends)])
+        numbers = [np.diff(e) for e in (a.chunk_ends, b.chunk_ends, groups[a.chunk_ends], link_ends)]
+        return Aligned(used, doc_ends, np.stack(numbers, 1), _joined(both, a.chunk_ends + b.chunk_ends), links, link_ends)
 
 
 _LOADED: dict[tuple[int, int], Aligner] = {}
@@ -139,15 +197,6 @@ def aligner(definition: str, model: bytes) -> Aligner:
     return _LOADED[key]
 
 
-def _aligned(tool: Aligner, texts: list[str | None]) -> tuple[list[list[str]], dict[str, tuple]]:
-    """The chunks of each text, none where a text can't be aligned, and all aligned chunks."""
-    cut = [tool.chunks.findall(f" {text}") if text else [] for text in texts]
-    known = tool.align(set().union(*cut))
-    if bad := {chunk for chunk, one in known.items() if one is None}:
-        cut = [chunks if bad.isdisjoint(chunks) else [] for chunks in cut]
-    return cut, known
-
-
 def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``groups`` of every text with a space before it: the ids of each group, as in
     ``a1,a2|b1;a3|b2,b3``. Groups are empty for NULL and empty texts and for those that either tokenizer
@@ -156,9 +205,8 @@ def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            cut, known = _aligned(aligner(definition, model), batch.column("text").to_pylist())
-            groups = [";".join([known[chunk][3] for chunk in chunks]) for chunks in cut]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(groups, pa.string())], ["key", "groups"])
+            groups = aligner(definition, model).align(batch.column("text").to_pylist()).doc_groups()
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pc.utf8_rtrim(groups, ";").cast(pa.string())], ["key", "groups"])
 
     kind = docs.schema[key].dataType.simpleString()
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -174,25 +222,19 @@ def _ragged(offsets: np.ndarray, taken: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _summary(tool: Aligner, batch: pa.RecordBatch, number: int) -> dict:
     """One row for a slice of documents: what is final of each, and what its counts will be summed by."""
-    cut, known = _aligned(tool, batch.column("text").to_pylist())
-    place = {chunk: k for k, chunk in enumerate(set().union(*cut))}
-    made = [known[chunk] for chunk in place]
-    numbers = np.array([(one[0], one[1], one[2], len(one[4])) for one in made], np.int64).reshape(-1, 4)
-    links, offsets = np.array([link for one in made for link in one[4]], np.int64), np.cumsum([0, *numbers[:, 3].tolist()])
-    pairs, link_pair = np.unique(links, return_inverse=True)
-    doc_ends = np.cumsum([0, *map(len, cut)])
-    used = np.fromiter((place[chunk] for chunks in cut for chunk in chunks), np.int64, doc_ends[-1])
-    sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(numbers[used], 0)])
+    found = tool.align(batch.column("text").to_pylist())
+    used, doc_ends, n_docs, n_chunks = found.used, found.doc_ends, batch.num_rows, max(len(found.numbers), 1)
+    pairs, link_pair = np.unique(found.links, return_inverse=True)
+    sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(found.numbers[used], 0)])
     sums = sums[doc_ends[1:]] - sums[doc_ends[:-1]]
-    owner = np.repeat(np.arange(len(cut)), np.diff(doc_ends))
-    once = np.unique(owner * len(place) + used)  # each chunk once for each document
-    at, entry = _ragged(offsets, once % max(len(place), 1))
-    held = np.unique(once[entry] // max(len(place), 1) * len(pairs) + link_pair[at]) % max(len(pairs), 1)
-    digests = [hashlib.sha256(";".join([known[chunk][3] for chunk in chunks]).encode()).hexdigest() if chunks else ""
-               for chunks in cut]
+    once = _distinct(np.repeat(np.arange(n_docs), np.diff(doc_ends)) * n_chunks + used)  # a chunk once for each document
+    at, entry = _ragged(found.link_ends, once % n_chunks)
+    held = _distinct(once[entry] // n_chunks * len(pairs) + link_pair[at]) % max(len(pairs), 1)
+    digests = [hashlib.sha256(text.as_buffer()[:-1]).hexdigest() if size else ""
+               for text, size in zip(found.doc_groups(), np.diff(doc_ends).tolist())]
     return {"slice": number, "numbers": sums.tobytes(), "digests": digests, "doc_ends": doc_ends.tobytes(),
-            "used": used.astype(np.int32).tobytes(), "links": link_pair.astype(np.int32).tobytes(), "link_ends": offsets.tobytes(),
-            "pairs": pairs, "docs": np.bincount(held, minlength=len(pairs))}
+            "used": used.astype(np.int32).tobytes(), "links": link_pair.astype(np.int32).tobytes(),
+            "link_ends": found.link_ends.tobytes(), "pairs": pairs, "docs": np.bincount(held, minlength=len(pairs))}
 
 
 def link_counts(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -209,7 +251,7 @@ def link_counts(docs: DataFrame, definition: str, model: bytes, key: str = "doc_
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in slices(batches, "text", SLICE_BYTES):
+        for batch in slices(batches, "text"):
             row = _summary(aligner(definition, model), batch, number)
             number += 1
             keys = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("key"))

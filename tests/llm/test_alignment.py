@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -80,7 +81,12 @@ def test_equals_whole_texts(spark, files):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.sets(st.integers(1, 60)), st.sets(st.integers(1, 60)))
-def test_common_ends_are_all_found(a, b):
-    a, b = sorted({*a, 61}), sorted({*b, 61})
-    assert alignment.common_ends(a, b) == [(a.index(x) + 1, b.index(x) + 1) for x in sorted(set(a) & set(b))]
+@given(st.lists(st.tuples(st.sets(st.integers(1, 60)), st.sets(st.integers(1, 60))), min_size=1, max_size=4))
+def test_common_ends_are_all_found(intervals):
+    a, b, ends = [], [], [0]
+    for k, (one, other) in enumerate(intervals):
+        a += [100 * k + x for x in sorted({*one, 61})]
+        b += [100 * k + x for x in sorted({*other, 61})]
+        ends.append(len(a))
+    found = alignment.common_ends(np.array(a), np.array(b), np.array(ends[:-1]), np.array(ends[1:]))
+    assert found.tolist() == [x in b for x in a]
