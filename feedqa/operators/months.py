@@ -17,25 +17,24 @@ def distribution_drift(values: DataFrame, group: str, period: str, value: str) -
     Rows are counted for each number before anything is compared, so a period costs as much as it has
     different numbers. Each count is used twice: for its own period and, as the earlier side, for the next one.
     """
-    counted = values.groupBy(group, period, value).agg(F.count("*").alias("n"))
-    periods = counted.groupBy(group, period).agg(F.sum("n").alias("total"))
-    by_period = Window.partitionBy(group).orderBy(period)
-    periods = periods.select("*", F.lead(period).over(by_period).alias("next"))
-    sides = counted.join(periods, [group, period]).select(group, value, F.inline(F.array(
-        F.struct(F.col(period).alias("period"), F.lit(None).cast("string").alias("before"), F.col("n").alias("new"),
-                 F.lit(0).cast("long").alias("old")),
-        F.struct(F.col("next").alias("period"), F.col(period).alias("before"), F.lit(0).cast("long").alias("new"),
-                 F.col("n").alias("old")))))
-    steps = sides.where("period IS NOT NULL").groupBy(group, "period", value).agg(
+    named = values.select(F.col(group).alias("group"), F.col(period).alias("period"), F.col(value).alias("value"))
+    counted = named.groupBy("group", "period", "value").agg(F.count("*").alias("n"))
+    by_period = Window.partitionBy("group").orderBy("period")
+    periods = counted.select("group", "period").distinct().select("*", F.lead("period").over(by_period).alias("next"))
+    none = F.lit(0).cast("long")
+    sides = counted.join(periods, ["group", "period"]).select("group", "value", F.inline(F.array(
+        F.struct(F.col("period"), F.lit(None).alias("before"), F.col("n").alias("new"), none.alias("old")),
+        F.struct(F.col("next").alias("period"), F.col("period").alias("before"), none.alias("new"), F.col("n").alias("old")))))
+    steps = sides.where("period IS NOT NULL").groupBy("group", "period", "value").agg(
         F.max("before").alias("before"), F.sum("new").alias("new"), F.sum("old").alias("old"))
-    upto = Window.partitionBy(group, "period").orderBy(value).rowsBetween(_EARLIER, 0)
-    # The last row of a period has its totals; shares are taken from whole numbers, so repeated rows change nothing.
-    whole = Window.partitionBy(group, "period")
+    whole = Window.partitionBy("group", "period")
+    upto = whole.orderBy("value").rowsBetween(_EARLIER, 0)
+    # Shares are taken from whole numbers, so that repeating every row changes nothing.
     shares = steps.select(
-        group, "period", "before", F.sum("new").over(whole).alias("rows"), F.sum("old").over(whole).alias("rows_before"),
+        "group", "period", "before", F.sum("new").over(whole).alias("rows"), F.sum("old").over(whole).alias("rows_before"),
         F.sum("new").over(upto).alias("new"), F.sum("old").over(upto).alias("old"))
     apart = F.abs(F.col("new") / F.col("rows") - F.try_divide("old", "rows_before"))
-    return shares.groupBy(group, "period").agg(
+    return shares.groupBy(F.col("group").alias(group), "period").agg(
         F.max("before").alias("before"), F.max("rows").alias("rows"), F.max(apart).alias("drift")).where("before IS NOT NULL")
 
 

@@ -14,7 +14,7 @@ from tests.conftest import data_root
 def test_drift_by_hand(spark):
     rows = [("a", "2024-01", x) for x in (1, 2, 3, 4)] + [("a", "2024-03", x) for x in (3, 4, 5, 6)]
     rows += [("a", "2024-04", 99), ("b", "2024-01", 1)]
-    values = spark.createDataFrame(rows, "feed string, month string, n double")
+    values = spark.createDataFrame([(f, m, float(x)) for f, m, x in rows], "feed string, month string, n double")
     expected = [("a", "2024-03", "2024-01", 4, 0.5), ("a", "2024-04", "2024-03", 1, 1.0)]
     found = months.distribution_drift(values, "feed", "month", "n")
     assert sorted(map(tuple, found.collect())) == expected
