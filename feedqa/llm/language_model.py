@@ -1,61 +1,234 @@
-"""Stupid-backoff scores of documents under the bigram counts of a whole corpus.
+"""Stupid-backoff scores of documents under the word runs (n-grams) of a whole corpus.
 
-A word follows another with the score c(ab) / c(a) if the corpus has the pair, and with 0.4 c(b) / n if not.
-The logarithm of a score is a sum of logarithms of counts, so that each count is looked up once,
-where its table is partitioned by hash, and what a document gets from there is summed.
+A word scores c(run) / c(context), where the run is the word with those before it and the context is
+the run without it. If the corpus lacks the run, a run shorter by one word decides, times 0.4. A score's
+logarithm is a difference of logarithms of counts, so each count is looked up where its part of the
+count table lies, and what a document gets from there is summed.
+
+Runs at the start of a text begin with a mark of their own. The context of a first word is that mark,
+which counts as often as the corpus has words.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedqa.session import new_work_dir
+from feedqa.llm.texts import slices
+from feedqa.session import ship_self
 from feedqa.tables import read_table
 
 BACKOFF = 0.4
+ORDER = 3
+"""Words in the longest run."""
+BUCKET_RUNS = 8_000_000
+"""Runs and contexts that one part of the count table gets, on average."""
+MOST_FREQUENT = 2_000_000
+"""The most runs that are counted apart because one part of the table could not hold them."""
+
+_PIECES = re.compile(rb"(?s).{1,4194304}\S*")
+_RUN, _CONTEXT, _LAST = range(3)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_BINS = 1 << 16
+
+
+def _hashed_runs(texts: list[bytes | None], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit names of the runs and contexts of some texts, with the text's number and the kind of each.
+
+    The run that ends a text is a context that no word follows; it is counted, but no score has it.
+    """
+    from xxhash import xxh3_64_intdigest
+
+    found, sizes = [], []
+    for text in texts:
+        pieces = [piece.split() for piece in _PIECES.findall(text or b"")]
+        found += [np.zeros(1, np.uint64), *(np.fromiter(map(xxh3_64_intdigest, p), np.uint64, len(p)) for p in pieces)]
+        sizes.append(1 + sum(map(len, pieces)))
+    words = np.concatenate(found)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(words)) - (np.cumsum(sizes) - sizes)[owner]
+
+    def names(length: int, seed: int) -> np.ndarray:
+        name = np.full(len(words), seed, np.uint64)
+        for back in range(length):
+            name[back:] = np.where(place[back:] >= back, (name[back:] ^ words[:len(words) - back]) * _MIX, name[back:])
+            name ^= name >> np.uint64(29)
+        return name * _MIX
+
+    real = place > 0
+    last = np.append(place[1:] == 0, True)
+    kinds = np.where(last, _LAST, _CONTEXT)[real]
+    return (np.concatenate([names(order, 1)[real], names(order - 1, 2)[real]]), np.tile(owner[real], 2),
+            np.concatenate([np.full(len(kinds), _RUN), kinds]))
+
+
+def _frequent_runs(texts: DataFrame, order: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of words, and the names and counts of all runs too frequent for one part of the table.
+
+    Runs are first counted by the end of their names. Only those that share a frequent end are counted singly.
+    """
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(_BINS, np.int64)
+        for batch in slices(batches, "text"):
+            names = _hashed_runs(batch.column("text").to_pylist(), order)[0]
+            held += np.bincount((names % np.uint64(_BINS)).astype(np.int64), minlength=_BINS)
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["name", "n"])
+
+    by_end = texts.mapInArrow(ends, "name long, n long").groupBy("name").agg(F.sum("n").alias("n")).toArrow()
+    n = by_end["n"].to_numpy()
+    least = max(BUCKET_RUNS // 4, int(n.sum()) // MOST_FREQUENT)
+    frequent = np.zeros(_BINS, bool)
+    frequent[by_end["name"].to_numpy()[n >= least]] = True
+    if not frequent.any():
+        return int(n.sum()) // 2, np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
+    def singly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            names = _hashed_runs(batch.column("text").to_pylist(), order)[0]
+            some, times = np.unique(names[frequent[names % np.uint64(_BINS)]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(some.view(np.int64)), pa.array(times)], ["name", "n"])
 
-def exploded_pairs(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row for each pair of neighbouring words, by 64-bit hashes; the first word follows 0."""
+    counted = texts.mapInArrow(singly, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+    found = counted.where(F.col("n") >= least).orderBy("name").toArrow()
+    names = found["name"].to_numpy().view(np.uint64)
+    by_name = np.argsort(names)
+    return int(n.sum()) // 2, names[by_name], found["n"].to_numpy()[by_name]
+
+
+def _score_corpus(docs: DataFrame, key: str, text: str, order: int) -> DataFrame:
+    """Scores of texts that are the corpus themselves, so that it has all their runs.
+
+    Each run and context crosses the network once, as six bytes beside its document, and is counted
+    where it arrives. Very frequent ones are counted before and looked up where the text is read.
+    """
+    ship_self(docs.sparkSession)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
+    total, names, counts = _frequent_runs(texts.select("text"), order)
+    buckets = max(1, -(-2 * total // BUCKET_RUNS))
+    logs = np.log(counts)
+    sign = np.array([1.0, -1.0, 0.0])
+    columns = ["bucket", "keys", "kinds", "sizes", "known", "runs"]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, batch in enumerate(slices(batches, "text")):
+            runs, owner, kind = _hashed_runs(batch.column("text").to_pylist(), order)
+            rows, keys = batch.num_rows, batch.column("key")
+            n_words = np.bincount(owner[kind == _RUN], minlength=rows)
+            known = np.where(n_words > 0, -math.log(max(total, 1)), 0.0)
+            if len(names):
+                at = np.minimum(np.searchsorted(names, runs), len(names) - 1)
+                hit = names[at] == runs
+                known += np.bincount(owner[hit], logs[at[hit]] * sign[kind[hit]], rows)
+                runs, owner, kind = runs[~hit], owner[~hit], kind[~hit]
+            # What is known already goes to any bucket, so that no task gets it from all texts.
+            whole = pa.array([0, rows], pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number % buckets]), pa.ListArray.from_arrays(whole, keys), pa.array([None], pa.list_(pa.int8())),
+                pa.ListArray.from_arrays(whole, pa.array(n_words, pa.int32())),
+                pa.ListArray.from_arrays(whole, pa.array(known)), pa.array([b""])], columns)
+            if not len(runs):
+                continue
+            # One row for each bucket, with an entry for each of its documents and kinds.
+            bucket = (runs % np.uint64(buckets)).astype(np.int64)
+            entry = (bucket * rows + owner) * 3 + kind
+            by_entry = np.argsort(entry, kind="stable")
+            entry, packed = entry[by_entry], runs[by_entry].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+            starts = np.flatnonzero(np.diff(entry, prepend=-1))
+            ends, entry = np.append(starts, len(runs)), entry[starts]
+            to = entry // (3 * rows)
+            cuts = np.append(np.flatnonzero(np.diff(to, prepend=-1)), len(to))
+            rows_at, bytes_at = pa.array(cuts, pa.int32()), (6 * ends[cuts]).tolist()
+            yield pa.RecordBatch.from_arrays([
+                pa.array(to[cuts[:-1]]), pa.ListArray.from_arrays(rows_at, keys.take(pa.array(entry // 3 % rows))),
+                pa.ListArray.from_arrays(rows_at, pa.array(entry % 3, pa.int8())),
+                pa.ListArray.from_arrays(rows_at, pa.array(np.diff(ends), pa.int32())),
+                pa.nulls(len(cuts) - 1, pa.list_(pa.float64())),
+                pa.array([packed[a:b] for a, b in zip(bytes_at[:-1], bytes_at[1:])])], columns)
+
+    def count(table: pa.Table) -> pa.Table:
+        data = np.frombuffer(b"".join(table["runs"].to_pylist()), np.uint8).reshape(-1, 6)
+        wide = np.zeros((len(data), 8), np.uint8)
+        wide[:, :6] = data
+        runs = wide.view("<u8").ravel()
+        by_name = np.argsort(runs)
+        runs = runs[by_name]
+        first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])[:len(runs)])
+        times = np.diff(np.append(first, len(runs)))
+        logs = np.empty(len(runs))
+        logs[by_name] = np.log(times).repeat(times)
+        at, words, sums = 0, [], []
+        for kinds, sizes, known in zip(table["kinds"], table["sizes"], table["known"]):
+            size = sizes.values.to_numpy().astype(np.int64)
+            if known.is_valid:
+                words.append(size)
+                sums.append(known.values.to_numpy())
+                continue
+            end = at + int(size.sum())
+            words.append(np.zeros(len(size), np.int64))
+            sums.append(np.add.reduceat(logs[:end], at + np.cumsum(size) - size) * sign[kinds.values.to_numpy()])
+            at = end
+        return pa.table({"key": pc.list_flatten(table["keys"]), "n_words": np.concatenate(words), "total": np.concatenate(sums)})
+
+    kind = docs.schema[key].dataType.simpleString()
+    sent = texts.mapInArrow(send, f"bucket long, keys array<{kind}>, kinds array<tinyint>, sizes array<int>, known array<double>, runs binary")
+    return sent.groupBy("bucket").applyInArrow(count, f"key {kind}, n_words long, total double")
+
+
+def _runs(docs: DataFrame, key: str, text: str, order: int) -> DataFrame:
+    """One row for each word: the names of its runs, longest first, each with that of its context."""
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
-    hashed = F.concat(F.array(F.lit(0).cast("long")), F.transform(words, lambda w: F.xxhash64(w)))
-    pairs = F.arrays_zip(F.slice(hashed, 1, F.size(hashed) - 1).alias("a"), F.slice(hashed, 2, F.size(hashed)).alias("b"))
-    return docs.select(F.col(key).alias("key"), F.inline(pairs).alias("a", "b"))
+    marked = docs.select(F.col(key).alias("key"), F.concat(F.array(F.lit(0).cast("long")), F.transform(
+        words, lambda w: F.xxhash64(w))).alias("words"))
+
+    def run(end, length):
+        return F.xxhash64(F.slice("words", end - length + 1, length))
+
+    places = F.when(F.size("words") > 1, F.sequence(F.lit(2), F.size("words")))
+    return marked.select("key", "words", F.explode(places).alias("at")).select("key", F.transform(
+        F.sequence(F.least("at", F.lit(order)), F.lit(1), F.lit(-1)),
+        lambda n: F.struct(run(F.col("at"), n).alias("run"), run(F.col("at") - 1, n - 1).alias("context"))).alias("runs"))
+
+
+def _score_under(docs: DataFrame, corpus: DataFrame, key: str, text: str, order: int) -> DataFrame:
+    """Scores of texts under another corpus, by one join with its count table for each length of a run."""
+    counts = _runs(corpus, key, text, order).select(F.inline("runs")).groupBy("run", "context").agg(F.count("*").alias("n"))
+    total = _runs(corpus, key, text, 1).count() or 1
+    contexts = counts.select(F.col("run").alias("context"), F.col("n").alias("of"))
+    table = counts.join(contexts, "context", "left").select(
+        "run", (F.log("n") - F.log(F.coalesce("of", F.lit(total)))).alias("log"))
+    words = _runs(docs, key, text, order).select("key", *(F.get("runs", F.lit(k)).getField("run").alias(f"run_{k}") for k in range(order)))
+    for k in range(order):
+        words = words.join(table.select(F.col("run").alias(f"run_{k}"), (F.col("log") + k * math.log(BACKOFF)).alias(f"log_{k}")),
+                           f"run_{k}", "left")
+    # A word that the corpus lacks counts as found once, after as many steps back as it has longer runs.
+    steps = sum((F.col(f"run_{k}").isNotNull().cast("int") for k in range(1, order)), F.lit(0))
+    unknown = steps * math.log(BACKOFF) - math.log(total)
+    found = words.select("key", F.lit(1).alias("n_words"), F.coalesce(*(f"log_{k}" for k in range(order)), unknown).alias("total"))
+    return found.unionByName(docs.select(F.col(key).alias("key"), F.lit(0).alias("n_words"), F.lit(0.0).alias("total")))
 
 
-def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", corpus: DataFrame | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", corpus: DataFrame | None = None,
+                    order: int = ORDER) -> DataFrame:
     """``key``, ``n_words`` and ``score``, the mean logarithm of the word scores of all texts with
     that key. A document without words scores NULL.
 
-    Every pair of ``corpus`` counts, however rare. By default it is ``docs``, which has all their pairs,
-    so only texts scored under another corpus back off; a word that it lacks counts as found once.
+    Every run of up to ``order`` words (two or more) of ``corpus`` counts, however rare. By default the corpus
+    is ``docs``, which has all their runs, so only texts scored under another corpus back off; a word that it
+    lacks counts as found once.
     """
-    spark = docs.sparkSession
-    pairs = exploded_pairs(docs, key, text)
-    counted = pairs if corpus is None else exploded_pairs(corpus, key, text)
-    folder = new_work_dir(spark, "word-counts")
-    counted.groupBy(F.col("b").alias("word")).agg(F.count("*").alias("n")).write.parquet(folder)
-    words = spark.read.parquet(folder)
-    total = words.agg(F.sum("n")).first()[0] or 1
-    starts = F.when(F.col("word") == 0, F.lit(float(total)))
-
-    counts = counted.groupBy("a", "b").agg(F.count("*").alias("pairs"))
-    known = pairs.join(counts, ["a", "b"], "left")
-    # A known pair divides by the count of its first word, any other multiplies with its second's.
-    terms = known.select(
-        "key", F.when(F.col("pairs").isNull(), F.col("b")).otherwise(F.col("a")).alias("word"),
-        F.when(F.col("pairs").isNull(), F.lit(1)).otherwise(-1).alias("sign"),
-        F.coalesce(F.log("pairs"), F.lit(math.log(BACKOFF) - math.log(total))).alias("term"))
-    summed = terms.groupBy("key", "word", "sign").agg(F.sum("term").alias("term"), F.count("*").alias("times"))
-    scored = summed.join(words, "word", "left").groupBy("key").agg(
-        F.sum("times").alias("n_words"),
-        F.sum(F.col("term") + F.col("sign") * F.col("times") * F.log(F.coalesce("n", starts, F.lit(1)))).alias("total"))
-    every = docs.select(F.col(key).alias("id")).distinct()
-    return every.join(scored, every.id.eqNullSafe(scored.key), "left").select(
-        F.col("id").alias(key), F.coalesce("n_words", F.lit(0)).alias("n_words"), (F.col("total") / F.col("n_words")).alias("score"))
+    if order < 2:
+        raise ValueError("a run needs two words or more")
+    parts = _score_corpus(docs, key, text, order) if corpus is None else _score_under(docs, corpus, key, text, order)
+    summed = parts.groupBy("key").agg(F.sum("n_words").cast("long").alias("n_words"), F.sum("total").alias("total"))
+    return summed.select(F.col("key").alias(key), "n_words", F.try_divide("total", "n_words").alias("score"))
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -126,7 +126,7 @@ def test_scores_equal_counts_by_hand(docs):
             return math.log(pairs[pair] / (single[pair[0]] if pair[0] is not None else total))
         return math.log(language_model.BACKOFF * max(1, single[pair[1]]) / total)
 
-    found = {r.doc_id: r.score for r in language_model.score_documents(docs).collect()}
+    found = {r.doc_id: r.score for r in language_model.score_documents(docs, order=2).collect()}
     assert len(found) == len(ODD) + 1 and found[0] is None and found[1] is None
     for key, ws in words:
         if key in (9, 10):
@@ -134,10 +134,34 @@ def test_scores_equal_counts_by_hand(docs):
     # Words in another order, and one that the corpus lacks, back off.
     ws = [*words[9][1][::-1], "unheard-of"]
     other = docs.sparkSession.createDataFrame([(1, " ".join(ws))], "doc_id long, text string")
-    score = language_model.score_documents(other, corpus=docs).first().score
+    score = language_model.score_documents(other, corpus=docs, order=2).first().score
     assert score == pytest.approx(sum(map(log_score, zip([None, *ws], ws))) / len(ws), rel=1e-9)
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_both_ways_to_score_agree(docs, order, monkeypatch):
+    def scores(**options):
+        found = language_model.score_documents(docs, order=order, **options).collect()
+        return {r.doc_id: (r.n_words, r.score and round(r.score, 9)) for r in found}
+
+    apart = scores(corpus=docs)
+    assert scores() == apart and len(apart) == len(ODD) + 1
+    # Small parts of the table, and frequent runs counted before.
+    monkeypatch.setattr(language_model, "BUCKET_RUNS", 12)
+    assert scores() == apart
+
+
+def test_longer_runs_back_off_step_by_step(spark):
+    corpus = spark.createDataFrame([(1, "a b c"), (2, "x b c b")], "doc_id long, text string")
+    text = spark.createDataFrame([(1, "a b c z"), (2, "c b a")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_documents(text, corpus=corpus).collect()}
+    back = language_model.BACKOFF
+    # a starts 1 text of 7 words; "a b" 1 of 1 starts with a; "a b c" 1 of 1 "a b"; z is unknown.
+    assert found[1] == pytest.approx((math.log(1 / 7) + math.log(back * back / 7)) / 4)
+    # No text starts with c, which is 2 of 7 words; "c b" follows 1 of 2 c; nothing has "b a" and 1 of 7 words is a.
+    assert found[2] == pytest.approx((math.log(back * 2 / 7) + math.log(back / 2) + math.log(back * back / 7)) / 3)
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "doc_id long, text string")
     definition, _ = library("word_bpe_49k.json")
