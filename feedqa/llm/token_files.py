@@ -160,7 +160,8 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
     storage.make_dirs(folder)
     named = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    ordered = named.repartitionByRange("key", "text").sortWithinPartitions("key", "text")
+    # The start of a text splits equal keys in the same order, and samples of it stay small.
+    ordered = named.repartitionByRange("key", F.substring("text", 1, 16)).sortWithinPartitions("key", "text")
     kind = "part long, file long, path string, n_docs long, n_tokens long"
     ordered.mapInArrow(run, kind).write.parquet(f"{folder}/manifest")
     before = Window.orderBy("part", "file").rowsBetween(Window.unboundedPreceding, -1)
