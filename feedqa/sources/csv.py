@@ -107,6 +107,15 @@ def read_lossless(spark: SparkSession, path: str | Sequence[str], schema: T.Stru
         .csv(list(path) if not isinstance(path, str) else path))
 
 
+def _paths_by(files: DataFrame, column: str) -> list[tuple]:
+    """Each value of ``column`` with the paths of its files in order. Paths come row by row; Spark's list of
+    the files that it reads takes more memory than they do."""
+    paths: dict = {}
+    for value, location in files.select(column, "location").toLocalIterator():
+        paths.setdefault(tuple(value) if isinstance(value, list) else value, []).append(literal_path(location))
+    return [(value, sorted(found)) for value, found in paths.items()]
+
+
 def _header_positions(header: Sequence[str], wanted: Sequence[str]) -> dict[str, int | None]:
     folded = [h.casefold() for h in header]
     return {w: (folded.index(w.casefold()) if w.casefold() in folded else None) for w in wanted}
@@ -122,17 +131,14 @@ def read_by_header_name(spark: SparkSession, files: DataFrame, wanted: Sequence[
     header (names compared ignoring case), and the groups are unioned. Columns a file
     lacks are NULL; other columns are dropped.
     """
-    groups = (files.groupBy("header").agg(F.collect_list("location").alias("locations"))
-              .collect())
     parts = []
-    for g in groups:
-        header = list(g["header"])
+    for header, paths in _paths_by(files, "header"):
         if not header:
             continue
         positional = [f"_c{i}" for i in range(len(header))]
         df = (spark.read.options(**FEED_READ).option("header", "true").option("sep", sep)
               .options(**options).schema(text_schema(positional))
-              .csv([literal_path(p) for p in sorted(g["locations"])]))
+              .csv(paths))
         pos = _header_positions(header, wanted)
         parts.append(df.select(*[
             (F.col(positional[p]) if p is not None else F.lit(None).cast("string")).alias(w)
@@ -185,12 +191,11 @@ def read_per_delimiter(spark: SparkSession, files: DataFrame, columns: Sequence[
     metadata. The separator always comes from the manifest, never from guessing.
     """
     manifest = files.select("file_id", "location", "delimiter")
-    groups = manifest.groupBy("delimiter").agg(F.collect_list("location").alias("locations")).collect()
     parts = []
-    for g in groups:
-        df = (spark.read.options(**FEED_READ).option("header", "true").option("sep", g["delimiter"])
+    for delimiter, paths in _paths_by(manifest, "delimiter"):
+        df = (spark.read.options(**FEED_READ).option("header", "true").option("sep", delimiter)
               .option("enforceSchema", "false").options(**options)
-              .schema(text_schema(columns)).csv([literal_path(p) for p in sorted(g["locations"])])
+              .schema(text_schema(columns)).csv(paths)
               .select("*", F.col("_metadata.file_path").alias("__file")))
         parts.append(df)
     if not parts:
