@@ -32,6 +32,7 @@ LANDMARKS = 160
 TRAINING_DOCS = 12_000
 """The most labelled documents of each class that a model is trained on."""
 TRAINING_WORDS = 15_000
+"""The most toxic words, the most used clean ones and the clean ones most like toxic ones that a model is trained on."""
 WITNESS_CONTEXTS, WITNESS_SHARE = 6, 0.03
 """A witness follows at least so many different words, and this share of those that the most used
 one follows."""
@@ -118,9 +119,10 @@ class WordScorer:
         self._known: dict[str, float] = {}
 
     @classmethod
-    def fit(cls, toxic: list[str], clean: list[str]) -> WordScorer:
-        """Train on words, the landmarks being the first of the toxic ones."""
-        landmarks = toxic[:LANDMARKS]
+    def fit(cls, toxic: list[str], clean: list[str], near: list[str] = ()) -> WordScorer:
+        """Train on words. The landmarks are the first of the toxic ones and of ``near``, clean words that
+        resemble them: without these the machine could not part a clean stem from a toxic word made of it."""
+        landmarks = [*toxic[:LANDMARKS], *near[:LANDMARKS]]
         values, vectors = np.linalg.eigh(kernel(landmarks, landmarks))
         sound = values > 1e-6 * values[-1]
         root = vectors[:, sound] / np.sqrt(values[sound])
@@ -175,8 +177,8 @@ def _in_context(toxic: int, sentence: str) -> Iterator[tuple[int, str, str]]:
 def train(docs: DataFrame, labels: DataFrame, text: str = "text") -> WordScorer:
     """Train on documents with ``doc_id`` whose ``labels.toxic`` is 0 or 1.
 
-    At most ``TRAINING_DOCS`` documents of each class are used, drawn by a hash of their key. Fails
-    if no word tells the classes apart.
+    At most ``TRAINING_DOCS`` documents of each class are used, drawn by a hash of their key. If no word
+    tells the classes apart, or one has no documents, every text will score 0.
     """
     spark = docs.sparkSession
     ship_self(spark)
@@ -203,10 +205,10 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text") -> WordScorer:
     most = words.where(apart).agg(F.max("toxic")).first()[0] or 0
     witness = apart & (F.col("toxic") >= max(WITNESS_CONTEXTS, WITNESS_SHARE * most))
     toxic = [r.word for r in words.where(witness).orderBy(F.desc("toxic"), "word").limit(TRAINING_WORDS).collect()]
-    if not toxic:
-        raise ValueError("no word tells toxic from clean documents")
     common = words.where("clean > 0").where(~witness)
     clean = [r.word for r in common.orderBy(F.desc("clean"), "word").limit(TRAINING_WORDS).collect()]
+    if not toxic or not clean:
+        return WordScorer(np.zeros(_LETTERS ** 3), -np.inf)
     first = WordScorer.fit(toxic, clean)
 
     def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +219,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text") -> WordScorer:
     # The clean words that a first machine finds most toxic show the second one where to part them.
     hard = (common.select("word").mapInArrow(closest, "word string, score double")
             .orderBy(F.desc("score"), "word").limit(TRAINING_WORDS).collect())
-    return WordScorer.fit(toxic, sorted({*clean, *(r.word for r in hard)}))
+    near = [r.word for r in hard]
+    return WordScorer.fit(toxic, sorted({*clean, *near}), near)
 
 
 def score(docs: DataFrame, scorer: WordScorer, text: str = "text", name: str = "toxicity") -> DataFrame:

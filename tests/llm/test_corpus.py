@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -103,6 +104,37 @@ def test_toxic_words_are_found_in_altered_forms(spark):
     assert min(odd[:3]) >= toxicity.THRESHOLD > max(odd[3:]) and odd[4:] == [0, 0]
 
 
+def test_without_two_classes_all_texts_score_zero(spark):
+    texts = spark.createDataFrame([(1, "some words here"), (2, None)], "doc_id long, text string")
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    for labels in (none, spark.createDataFrame([(1, 1)], none.schema), spark.createDataFrame([(1, 0)], none.schema)):
+        scored = toxicity.score(texts, toxicity.train(texts, labels)).collect()
+        assert [r.toxicity for r in scored] == [0, 0]
+    assert toxicity.score(texts.limit(0), toxicity.train(texts.limit(0), none)).count() == 0
+
+
+def test_kernel_counts_subsequences():
+    def weights(word):
+        found, marked = {}, f"\0{word}\0"
+        for i, j, k in combinations(range(len(marked)), 3):
+            if k - i <= toxicity.SPAN:
+                triple = marked[i] + marked[j] + marked[k]
+                gap = (j - i, k - i)
+                found[gap, triple] = found.get((gap, triple), 0) + toxicity.DECAY ** (k - i - 2)
+        return found
+
+    def product(a, b):
+        return sum(x * y for (_, s), x in weights(a).items() for (_, t), y in weights(b).items() if s == t)
+
+    def norm(word):
+        return sum(toxicity.DECAY ** (2 * (gap[1] - 2)) * n for gap, n in Counter(
+            (j - i, k - i) for i, j, k in combinations(range(len(word) + 2), 3) if k - i <= toxicity.SPAN).items()) ** 0.5
+
+    words, landmarks = ["stupid", "s2tupid", "weather", "a"], ["stupid", "stoopid"]
+    plain = [[product(a, b) / norm(a) / norm(b) for b in landmarks] for a in words]
+    assert np.allclose(toxicity.kernel(words, landmarks), plain, atol=1e-6)
+
+
 def test_main_text(spark):
     menu = "Home News Sport Weather Contact us about our company today"
     end = "copyright by the company all rights are reserved in these years"
