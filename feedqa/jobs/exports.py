@@ -72,7 +72,7 @@ def deliver_changes(spark: SparkSession, table: DataFrame, state_dir: str, deliv
     upd, cre = F.col("updated_at"), F.col("created_at")
     window = (((upd > F.lit(start)) & (upd <= F.lit(cutoff)))
               | (upd.isNull() & (cre > F.lit(start)) & (cre <= F.lit(cutoff))))
-    changes = table.filter(window).withColumn("change_time", change_time())
+    changes = table.filter(window).withColumn("change_time", change_time().cast("timestamp"))
     return write_single_file(changes, delivery_dir, f"changes_from_{_stamp(start)}.csv", sep=PIPE)
 
 
