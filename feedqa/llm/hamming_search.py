@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,44 +23,82 @@ from feedqa.tables import read_table
 CODES = 200_000
 """Different codes in one block of the index; a block answers a block of queries in one task."""
 QUERIES = 4_000
-
-
-def nearest_codes(codes: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its place, the places of all codes as near as its kth nearest or nearer, and
-    their distances. Codes and queries are rows of bytes; codes differ from each other."""
+GROUP = 256
+"""Queries that are answered at the same time."""
+PAIRS = 1 << 20
+"""Pairs of a query and a code that are compared at once."""
+
+
+def _segment(codes: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """The bits from ``start`` to ``stop`` of each code as a number."""
+    bits = np.unpackbits(codes[:, start // 8:-(-stop // 8)], axis=1)
+    value = np.zeros(len(codes), np.int32)
+    for bit in range(start % 8, start % 8 + stop - start):
+        value = value << 1 | bits[:, bit]
+    return value
+
+
+def _nearest(query: np.ndarray, place: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each query the different places as near as its kth nearest or nearer; and where each query's hits begin."""
+    order = np.lexsort((place, distance, query))
+    query, place, distance = query[order], place[order], distance[order]
+    new = np.ones(len(query), bool)
+    new[1:] = (query[1:] != query[:-1]) | (place[1:] != place[:-1])
+    query, place, distance = query[new], place[new], distance[new]
+    first = np.flatnonzero(np.diff(query, prepend=-1))
+    sizes = np.diff(first, append=len(query))
+    kept = distance <= np.repeat(distance[first + np.minimum(k, sizes) - 1], sizes)
+    query = query[kept]
+    return query, place[kept], distance[kept], np.flatnonzero(np.diff(query, prepend=-1))
+
+
+def nearest_codes(codes: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places of queries, the places of all codes as near as their kth nearest or nearer, and the
+    distances. Codes and queries are rows of bytes; codes differ from each other.
+
+    Queries are answered in groups, and of what the index finds only the nearest are held.
+    """
     n, bits = len(codes), 8 * codes.shape[1]
     k = min(k, n)
     width = max(1, min(20, round(math.log2(max(n, 2)))))
-    cuts = list(range(0, bits, width))
-    unpacked = [np.unpackbits(x, axis=1).astype(np.int64) for x in (codes, queries)]
     sides = []
-    for cut in cuts:
-        value = [u[:, cut:cut + width] @ (1 << np.arange(u[:, cut:cut + width].shape[1])) for u in unpacked]
-        order = np.argsort(value[0], kind="stable")
-        sides.append((value[0][order], order, value[1], min(width, bits - cut)))
-    found: list[list[np.ndarray]] = [[] for _ in queries]
-    waiting = np.arange(len(queries))
-    for radius in range(width + 1):
-        for values, order, wanted, length in sides:
-            for flipped in combinations(range(length), radius):
-                target = wanted[waiting] ^ sum(1 << bit for bit in flipped)
-                low, high = np.searchsorted(values, target), np.searchsorted(values, target, "right")
-                for place in np.flatnonzero(high > low).tolist():
-                    found[waiting[place]].append(order[low[place]:high[place]])
-        left = []
-        for query in waiting.tolist():
-            near = np.unique(np.concatenate(found[query])) if found[query] else np.zeros(0, np.int64)
-            found[query] = [near]
-            distance = np.bitwise_count(codes[near] ^ queries[query]).sum(1)
-            if len(near) >= k:
-                kth = int(np.partition(distance, k - 1)[k - 1])
-                if kth < (radius + 1) * len(cuts) or len(near) == n:
-                    yield query, near[distance <= kth], distance[distance <= kth]
-                    continue
-            left.append(query)
-        waiting = np.array(left, np.int64)
-        if not len(waiting):
-            return
+    for cut in range(0, bits, width):
+        length = min(width, bits - cut)
+        value = _segment(codes, cut, cut + length)
+        order = np.argsort(value, kind="stable").astype(np.int32)
+        begins = np.searchsorted(value[order], np.arange((1 << length) + 1, dtype=np.int32))
+        sides.append((begins, order, _segment(queries, cut, cut + length), length))
+    for start in range(0, len(queries), GROUP):
+        waiting = np.arange(start, min(start + GROUP, len(queries)))
+        best = (np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64))
+        limit = np.full(len(queries), bits)
+        for radius in range(width + 1):
+            for begins, order, wanted, length in sides:
+                flips = combinations((1 << bit for bit in range(length)), radius)
+                while some := [sum(flipped) for flipped in islice(flips, PAIRS // GROUP)]:
+                    target = (wanted[waiting, None] ^ np.array(some, np.int32)).ravel()
+                    low, ends = begins[target], np.cumsum(begins[target + 1] - begins[target])
+                    for done in range(0, int(ends[-1]), PAIRS):
+                        hit = np.arange(done, min(done + PAIRS, int(ends[-1])))
+                        cell = np.searchsorted(ends, hit, "right")
+                        before = np.where(cell > 0, ends[cell - 1], 0)
+                        query, place = waiting[cell // len(some)], order[low[cell] + hit - before]
+                        distance = np.bitwise_count(codes[place] ^ queries[query]).sum(1, dtype=np.int64)
+                        near = distance <= limit[query]
+                        found = (query[near], place[near], distance[near])
+                        *best, first = _nearest(*map(np.concatenate, zip(best, found)), k)
+                        full = np.diff(first, append=len(best[0])) >= k
+                        last = np.append(first[1:], len(best[0])) - 1
+                        limit[best[0][first[full]]] = best[2][last[full]]
+            # What is not found yet is further away than this in every segment.
+            sure = np.zeros(len(queries), bool)
+            held = np.bincount(best[0], minlength=len(queries))
+            sure[waiting] = (held[waiting] >= k) & (limit[waiting] < (radius + 1) * len(sides)) | (radius == width)
+            ready = sure[best[0]]
+            yield tuple(part[ready] for part in best)
+            best, waiting = tuple(part[~ready] for part in best), waiting[~sure[waiting]]
+            if not len(waiting):
+                break
 
 
 def sign_codes(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -100,16 +138,14 @@ def search(codes: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
 
     def compare(indexed: pa.Table, queries: pa.Table) -> pa.Table:
-        rows: list[tuple[bytes, bytes, int]] = []
-        names = [t.column("code").to_pylist() if t.num_rows else [] for t in (indexed, queries)]
-        if names[0] and names[1]:
-            both = [np.frombuffer(b"".join(n), np.uint8).reshape(len(n), -1) for n in names]
-            # One more than asked for, as a query's own row may be among them.
-            for query, near, distance in nearest_codes(*both, k + 1):
-                rows += [(names[1][query], names[0][i], d) for i, d in zip(near.tolist(), distance.tolist())]
-        columns = list(zip(*rows)) or [(), (), ()]
-        return pa.table({"asked": pa.array(columns[0], pa.binary()), "code": pa.array(columns[1], pa.binary()),
-                         "distance": pa.array(columns[2], pa.int32())})
+        if not indexed.num_rows or not queries.num_rows:
+            return pa.table({"asked": pa.array([], pa.binary()), "code": pa.array([], pa.binary()), "distance": pa.array([], pa.int32())})
+        names = [t.column("code").combine_chunks() for t in (indexed, queries)]
+        both = [np.frombuffer(b"".join(n.to_pylist()), np.uint8).reshape(len(n), -1) for n in names]
+        # One more than asked for, as a query's own row may be among them.
+        query, place, distance = map(np.concatenate, zip(*nearest_codes(*both, k + 1)))
+        return pa.table({"asked": names[1].take(pa.array(query)), "code": names[0].take(pa.array(place)),
+                         "distance": pa.array(distance, pa.int32())})
 
     keys = ["size", "part", "ask"]
     near = (placed(different, "part", parts, "ask", asks).groupBy(*keys)

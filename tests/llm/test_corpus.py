@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -176,3 +177,21 @@ def test_pipeline_keeps_columns(spark, sf001):
     assert [name for name, _ in corpus_pipeline.STAGES] == ["quality_rules", "toxicity", "near_duplicates", "packing"]
     for _, stage in (corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[2]):
         assert stage(spark, docs, sf001).columns == docs.columns
+
+
+def test_search_holds_only_the_nearest_codes():
+    rng = np.random.default_rng(5)
+    codes = np.unique(rng.integers(0, 256, (20_000, 8), np.uint8), axis=0)
+    rng.shuffle(codes)
+    tracemalloc.start()
+    found = {}
+    for query, place, distance in hamming_search.nearest_codes(codes, codes[:1_500], 5):
+        for q, p, d in zip(query.tolist(), place.tolist(), distance.tolist()):
+            found.setdefault(q, {})[p] = d
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    for q in range(0, 1_500, 50):
+        distance = np.bitwise_count(codes ^ codes[q]).sum(1)
+        near = np.flatnonzero(distance <= np.sort(distance)[4])
+        assert found[q] == dict(zip(near.tolist(), distance[near].tolist()))
