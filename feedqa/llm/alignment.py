@@ -31,6 +31,7 @@ from feedqa.session import new_work_dir, ship_self
 from feedqa.tables import read_table
 
 _TOGETHER = 20_000  # chunks that a tokenizer gets at once
+_GROUPED = 4  # summaries, of several megabytes each, that a file's writer and readers hold at once
 _MARK = "▁"
 
 
@@ -260,7 +261,8 @@ def link_counts(docs: DataFrame, definition: str, model: bytes, key: str = "doc_
     folder = new_work_dir(spark, "alignment")
     docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
         summarise, f"keys array<{kind}>, slice long, numbers binary, digests array<string>, doc_ends binary, used binary, "
-                   "links binary, link_ends binary, pairs array<long>, docs array<long>").write.parquet(folder)
+                   "links binary, link_ends binary, pairs array<long>, docs array<long>"
+    ).write.option("parquet.block.row.count.limit", _GROUPED).parquet(folder)
     rows, summaries = spark.read.parquet(folder), spark.read.parquet(folder)
     folder = new_work_dir(spark, "pair-counts")
     (rows.select(F.inline(F.arrays_zip("pairs", "docs")).alias("pair", "docs"))

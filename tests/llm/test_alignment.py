@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedqa.llm import alignment
 from feedqa.llm.texts import read_definition, tokenizer_path
+from feedqa.session import shared_root
 
 # Made-up texts: line ends of all kinds, special tokens as text, marks, and texts without spaces.
 TEXTS = ["a\r\nb c", "x;\r\r\n y\r", "\r", "\n", " ", "  ", " \n x", "<|endoftext|> <s> <0x41>", "a▁b", "　a b", "é ́x",
@@ -90,3 +93,14 @@ def test_common_ends_are_all_found(intervals):
         ends.append(len(a))
     found = alignment.common_ends(np.array(a), np.array(b), np.array(ends[:-1]), np.array(ends[1:]))
     assert found.tolist() == [x in b for x in a]
+
+
+def test_few_summaries_are_held_at_once(spark, files):
+    folder = Path(shared_root(spark).removeprefix("file:"), "feedqa")
+    before = set(folder.glob("alignment-*"))
+    texts = spark.range(6).selectExpr("id AS doc_id", "repeat('some words ', 200000) AS text").coalesce(1)
+    found = alignment.link_counts(texts, *files).collect()
+    assert len(found) == 6 and len({tuple(row)[1:] for row in found}) == 1
+    groups = [pq.ParquetFile(part).metadata for new in set(folder.glob("alignment-*")) - before for part in new.glob("*.parquet")]
+    assert sum(g.num_rows for g in groups) == 6
+    assert max(g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)) <= 4
