@@ -121,3 +121,16 @@ def test_failure_samples_name_their_check(spark, sf001, scratch):
     assert delivery.failure_sink(spark, sf001, out=f"{scratch}/samples").count() > 0
     folders = [name for name in os.listdir(f"{scratch}/samples") if os.path.isdir(f"{scratch}/samples/{name}")]
     assert folders and all(name.startswith("check_id=") for name in folders)
+
+
+@pytest.mark.parametrize("size", [7, 40, 1000])
+def test_one_file_is_read_in_parts(spark, scratch, monkeypatch, size):
+    # Made-up notes with quotes, separators and all kinds of line breaks, and one longer than several parts.
+    notes = ["", None, 'a "b"\n"', "x\r\ny|", "\n\n\n", '"', "\\N", " é\t", "\r", "long\n" * 50, "plain"]
+    df = spark.createDataFrame([(i, notes[i % len(notes)]) for i in range(200)], "i int, `a note` string").coalesce(1)
+    monkeypatch.setattr(csv_source, "PART", size)
+    for header in (False, True):
+        path = sinks.write_single_file(df, f"{scratch}/in parts", f"{header}.csv", sep="|", header=header)
+        back = csv_source.read_lossless(spark, path, df.schema, sep="|", header=header)
+        assert back.rdd.getNumPartitions() > os.path.getsize(path) / max(size, 300) / 2
+        assert back.orderBy("i").collect() == df.collect()
