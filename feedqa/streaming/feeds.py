@@ -126,7 +126,7 @@ def archive_stream(spark: SparkSession, source: str, archive_folder: str, run_da
         scratch = archive.scratch_for(spark, archive_folder, locate)
         copied = (planned.select("source_path", "location", "target_path", "target_location",
                                  F.lit(scratch).alias("scratch"))
-                  .repartition(archive.copy_tasks(spark))
+                  .repartition(archive.copy_tasks(spark, planned.count()))
                   .mapInPandas(archive.copy_objects, archive.MANIFEST_SCHEMA))
         try:
             (copied.join(planned.select("source_path", "landed_at"), "source_path")

@@ -134,3 +134,13 @@ def test_one_file_is_read_in_parts(spark, scratch, monkeypatch, size):
         back = csv_source.read_lossless(spark, path, df.schema, sep="|", header=header)
         assert back.rdd.getNumPartitions() > os.path.getsize(path) / max(size, 300) / 2
         assert back.orderBy("i").collect() == df.collect()
+
+
+def test_few_objects_take_few_tasks(spark):
+    cores, most = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(50 * cores))
+    try:
+        tasks = [archive.copy_tasks(spark, objects) for objects in (0, 3, 2000 * cores, 10 ** 9)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", most)
+    assert tasks == [cores, cores, 20 * cores, 50 * cores]
