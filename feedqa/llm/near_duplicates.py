@@ -19,11 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedqa.llm.texts import CACHED_CHUNKS, slices
+from feedqa.llm.texts import slices
 from feedqa.session import new_work_dir, ship_self
 from feedqa.tables import read_table
 
 WORDS = 5
+KNOWN_WORDS = 100_000
+"""Word hashes that a worker keeps. They are quick to compute again, and more of them only take memory."""
 SIMILARITY = 0.8
 RECALL = 0.99
 TOKENS = 64
@@ -66,7 +68,7 @@ class Shingler:
 
     def shingles(self, text: str | None) -> np.ndarray:
         known, words = self._known, (text or "").split()
-        if len(known) > CACHED_CHUNKS:
+        if len(known) > KNOWN_WORDS:
             known.clear()
         for word in set(words).difference(known):
             known[word] = xxhash.xxh64_intdigest(word)

@@ -195,3 +195,14 @@ def test_search_holds_only_the_nearest_codes():
         distance = np.bitwise_count(codes ^ codes[q]).sum(1)
         near = np.flatnonzero(distance <= np.sort(distance)[4])
         assert found[q] == dict(zip(near.tolist(), distance[near].tolist()))
+
+
+def test_shingling_many_words_takes_little_memory():
+    # Made-up texts of 500,000 different words.
+    shingler, texts = near_duplicates.Shingler(), (" ".join(f"w{i}" for i in range(k, k + 1000)) for k in range(0, 500_000, 1000))
+    tracemalloc.start()
+    try:
+        assert all(len(shingler.shingles(text)) == 996 for text in texts)
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
