@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,6 +104,29 @@ def _frequent_runs(texts: DataFrame, order: int) -> tuple[int, np.ndarray, np.nd
     return int(n.sum()) // 2, names[by_name], found["n"].to_numpy()[by_name]
 
 
+def _log_counts(packed: pa.ChunkedArray) -> np.ndarray:
+    """For each run in rows of six-byte names, the logarithm of how often its name is among them all.
+
+    Names are sorted in sixteen shares, and the logarithms then take their place, so that little more than eight bytes
+    are held for each run.
+    """
+    wide, at = np.zeros(((pc.sum(pc.binary_length(packed)).as_py() or 0) // 6, 8), np.uint8), 0
+    for row in packed:
+        some = np.frombuffer(row.as_buffer(), np.uint8).reshape(-1, 6)
+        wide[at:at + len(some), :6] = some
+        at += len(some)
+    share, runs = wide[:, 0] % 16, wide.view("<u8").ravel()
+    logs = runs.view(np.float64)
+    for k in range(16):
+        places = np.flatnonzero(share == k)
+        places = places[np.argsort(runs[places])]
+        some = runs[places]
+        first = np.flatnonzero(np.append(True, some[1:] != some[:-1])[:len(some)])
+        times = np.diff(np.append(first, len(some)))
+        logs[places] = np.log(times).repeat(times)
+    return logs
+
+
 def _score_corpus(docs: DataFrame, key: str, text: str, order: int) -> DataFrame:
     """Scores of texts that are the corpus themselves, so that it has all their runs.
 
@@ -115,9 +139,10 @@ def _score_corpus(docs: DataFrame, key: str, text: str, order: int) -> DataFrame
     buckets = max(1, -(-2 * total // BUCKET_RUNS))
     logs = np.log(counts)
     sign = np.array([1.0, -1.0, 0.0])
-    columns = ["bucket", "keys", "kinds", "sizes", "known", "runs"]
+    columns = ["bucket", "slice", "keys", "sizes", "n_words", "known", "runs"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(slices(batches, "text")):
             runs, owner, kind = _hashed_runs(batch.column("text").to_pylist(), order)
             rows, keys = batch.num_rows, batch.column("key")
@@ -131,55 +156,57 @@ def _score_corpus(docs: DataFrame, key: str, text: str, order: int) -> DataFrame
             # What is known already goes to any bucket, so that no task gets it from all texts.
             whole = pa.array([0, rows], pa.int32())
             yield pa.RecordBatch.from_arrays([
-                pa.array([number % buckets]), pa.ListArray.from_arrays(whole, keys), pa.array([None], pa.list_(pa.int8())),
-                pa.ListArray.from_arrays(whole, pa.array(n_words, pa.int32())),
+                pa.array([number % buckets]), pa.array([task + number]), pa.ListArray.from_arrays(whole, keys),
+                pa.array([None], pa.list_(pa.int32())), pa.ListArray.from_arrays(whole, pa.array(n_words, pa.int32())),
                 pa.ListArray.from_arrays(whole, pa.array(known)), pa.array([b""])], columns)
             if not len(runs):
                 continue
-            # One row for each bucket, with an entry for each of its documents and kinds.
+            # One row for each bucket, with an entry for each of its documents: how many runs of each kind it has there.
             bucket = (runs % np.uint64(buckets)).astype(np.int64)
             entry = (bucket * rows + owner) * 3 + kind
             by_entry = np.argsort(entry, kind="stable")
             entry, packed = entry[by_entry], runs[by_entry].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
-            starts = np.flatnonzero(np.diff(entry, prepend=-1))
-            ends, entry = np.append(starts, len(runs)), entry[starts]
-            to = entry // (3 * rows)
+            document, place = np.unique(entry // 3, return_inverse=True)
+            sizes = np.bincount(3 * place + entry % 3, minlength=3 * len(document))
+            to = document // rows
             cuts = np.append(np.flatnonzero(np.diff(to, prepend=-1)), len(to))
-            rows_at, bytes_at = pa.array(cuts, pa.int32()), (6 * ends[cuts]).tolist()
+            bytes_at = (6 * np.append(0, np.cumsum(sizes))[3 * cuts]).tolist()
+            missing = len(cuts) - 1
             yield pa.RecordBatch.from_arrays([
-                pa.array(to[cuts[:-1]]), pa.ListArray.from_arrays(rows_at, keys.take(pa.array(entry // 3 % rows))),
-                pa.ListArray.from_arrays(rows_at, pa.array(entry % 3, pa.int8())),
-                pa.ListArray.from_arrays(rows_at, pa.array(np.diff(ends), pa.int32())),
-                pa.nulls(len(cuts) - 1, pa.list_(pa.float64())),
+                pa.array(to[cuts[:-1]]), pa.array(np.full(missing, task + number)),
+                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), keys.take(pa.array(document % rows))),
+                pa.ListArray.from_arrays(pa.array(3 * cuts, pa.int32()), pa.array(sizes, pa.int32())),
+                pa.nulls(missing, pa.list_(pa.int32())), pa.nulls(missing, pa.list_(pa.float64())),
                 pa.array([packed[a:b] for a, b in zip(bytes_at[:-1], bytes_at[1:])])], columns)
 
     def count(table: pa.Table) -> pa.Table:
-        data = np.frombuffer(b"".join(table["runs"].to_pylist()), np.uint8).reshape(-1, 6)
-        wide = np.zeros((len(data), 8), np.uint8)
-        wide[:, :6] = data
-        runs = wide.view("<u8").ravel()
-        by_name = np.argsort(runs)
-        runs = runs[by_name]
-        first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])[:len(runs)])
-        times = np.diff(np.append(first, len(runs)))
-        logs = np.empty(len(runs))
-        logs[by_name] = np.log(times).repeat(times)
-        at, words, sums = 0, [], []
-        for kinds, sizes, known in zip(table["kinds"], table["sizes"], table["known"]):
-            size = sizes.values.to_numpy().astype(np.int64)
+        """One row for each that came, with what its documents get from here."""
+        logs, at, found = _log_counts(table["runs"]), 0, []
+        for one, keys, sizes, n_words, known in zip(*(table[name] for name in columns[1:6])):
             if known.is_valid:
-                words.append(size)
-                sums.append(known.values.to_numpy())
+                found.append((one, keys.values, n_words.values, known.values))
                 continue
+            size = sizes.values.to_numpy()
             end = at + int(size.sum())
-            words.append(np.zeros(len(size), np.int64))
-            sums.append(np.add.reduceat(logs[:end], at + np.cumsum(size) - size) * sign[kinds.values.to_numpy()])
-            at = end
-        return pa.table({"key": pc.list_flatten(table["keys"]), "n_words": np.concatenate(words), "total": np.concatenate(sums)})
+            owner = np.repeat(np.arange(len(size)), size)
+            sums = np.bincount(owner // 3, logs[at:end] * sign[owner % 3], len(size) // 3)
+            at, some = end, np.flatnonzero(sums)  # runs found once add nothing
+            found.append((one, keys.values.take(pa.array(some)), pa.array(np.zeros(len(some), np.int32)), pa.array(sums[some])))
+        ends = pa.array(np.cumsum([0, *(len(keys) for _, keys, _, _ in found)]), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.concat_arrays([row[k] for row in found])) for k in (1, 2, 3)]
+        return pa.table([pa.array([row[0].as_py() for row in found], pa.int64()), *lists], ["slice", "keys", "n_words", "total"])
+
+    def add(table: pa.Table) -> pa.Table:
+        """One row for each key of a slice."""
+        flat = pa.table([pc.list_flatten(table[name]) for name in ("keys", "n_words", "total")], ["key", "n_words", "total"])
+        summed = flat.group_by("key", use_threads=False).aggregate([("n_words", "sum"), ("total", "sum")])
+        return summed.select(["key", "n_words_sum", "total_sum"]).rename_columns(["key", "n_words", "total"])
 
     kind = docs.schema[key].dataType.simpleString()
-    sent = texts.mapInArrow(send, f"bucket long, keys array<{kind}>, kinds array<tinyint>, sizes array<int>, known array<double>, runs binary")
-    return sent.groupBy("bucket").applyInArrow(count, f"key {kind}, n_words long, total double")
+    sent = texts.mapInArrow(send, f"bucket long, slice long, keys array<{kind}>, sizes array<int>, n_words array<int>, "
+                                  "known array<double>, runs binary")
+    counted = sent.groupBy("bucket").applyInArrow(count, f"slice long, keys array<{kind}>, n_words array<int>, total array<double>")
+    return counted.groupBy("slice").applyInArrow(add, f"key {kind}, n_words long, total double")
 
 
 def _runs(docs: DataFrame, key: str, text: str, order: int) -> DataFrame:

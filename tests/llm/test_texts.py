@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, normalizers
@@ -177,3 +179,15 @@ def test_digest_of_ids(spark, docs, scratch):
     ids = known.encode(ODD[9], add_special_tokens=False).ids
     row = bpe.encoded_digests(spark, scratch).first()
     assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+
+
+def test_counting_runs_takes_little_memory():
+    names = np.random.default_rng(1).integers(0, 1 << 18, 1_000_000, np.uint64)
+    packed = names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+    rows = pa.chunked_array([pa.array([packed[:7].tobytes(), b"", packed[7:].tobytes()], pa.binary())])
+    tracemalloc.start()
+    found = language_model._log_counts(rows)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    _, place, times = np.unique(names, return_inverse=True, return_counts=True)
+    assert np.array_equal(found, np.log(times)[place]) and most < 16 * len(names)
