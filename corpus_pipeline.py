@@ -22,9 +22,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that a model trained on the labelled documents finds toxic."""
     scorer = toxicity.train(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
-    columns = [F.col(f"row.`{name}`") for name in docs.columns]
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return toxicity.score(rows, scorer).where(F.col("toxicity") < toxicity.THRESHOLD).select(*columns)
+    name = "toxicity"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return toxicity.score(docs, scorer, name=name).where(F.col(name) < toxicity.THRESHOLD).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedqa.llm.texts import slices
+from feedqa.llm.texts import SPACE, slices
 from feedqa.session import new_work_dir, ship_self
 from feedqa.tables import read_table
 
@@ -40,6 +40,8 @@ NEAR = 0.62
 BLOCK = 800
 """Sets in one block of a class; two blocks are compared in one task."""
 
+_WORD = f"[^{SPACE}\x1c-\x1f]"
+"""Finds a text with a word, as ``str.split`` cuts them."""
 _A = np.array([xxhash.xxh64_intdigest(f"a{i}") | 1 for i in range(TOKENS)], np.uint64)
 _COORDINATES = np.array([xxhash.xxh64_intdigest(f"c{i}") for i in range(TOKENS)], np.uint64)
 
@@ -82,6 +84,11 @@ class Shingler:
         return np.unique((total >> np.uint64(32)).astype(np.uint32))
 
 
+def node_name(shingles: np.ndarray) -> bytes | None:
+    """A hash of a whole set, None without words."""
+    return xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
+
+
 def embed(shingles: np.ndarray) -> bytes:
     """One byte for each MinHash value of a set."""
     least = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
@@ -224,8 +231,7 @@ def signatures(docs: DataFrame, text: str = "text") -> DataFrame:
         shingler = Shingler()
         for batch in slices(batches, at):
             sets = [shingler.shingles(one) for one in batch.column(at).to_pylist()]
-            added = [[xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                     [embed(s) if len(s) else None for s in sets], [s.tobytes() for s in sets]]
+            added = [[node_name(s) for s in sets], [embed(s) if len(s) else None for s in sets], [s.tobytes() for s in sets]]
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(a, pa.binary()) for a in added)],
                                              [*batch.schema.names, "node", "tokens", "shingles"])
 
@@ -233,6 +239,18 @@ def signatures(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.mapInArrow(run, f"{kind}, node binary, tokens binary, shingles binary")
 
 
+def _with_nodes(rows: DataFrame, text: int) -> DataFrame:
+    """Add ``node`` to documents that are held in one column ``row``, whose field number ``text`` is their text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        opened = (pa.RecordBatch.from_arrays([b.column("row"), b.column("row").field(text)], ["row", "text"]) for b in batches)
+        for batch in slices(opened, "text"):
+            nodes = [node_name(shingler.shingles(one)) for one in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(nodes, pa.binary())], ["row", "node"])
+
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, node binary")
+
+
 def similar_sets(signed: DataFrame) -> DataFrame:
     """Per node that is similar to another: ``node``, ``root`` (the least node of its class) and
     ``links`` (documents with a similar but different set)."""
@@ -352,16 +370,15 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     words all stay. Of rows with equal keys in one class, the one with the least text stays."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "shingles")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
-    signatures(rows.select("text", F.col(f"row.`{key}`").alias("key"))).drop("text").write.parquet(folder)
+    signatures(docs.select(F.col(text).alias("text"), F.col(key).alias("key"))).drop("text").write.parquet(folder)
     signed = spark.read.parquet(folder)
     roots = similar_sets(signed).select("node", "root")
     firsts = (signed.where("node is not null").groupBy("node").agg(F.min("key").alias("key"))
               .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     kept = firsts.groupBy("root").agg(F.min(F.struct(F.col("key").isNull(), "key", "node")).alias("first")).select(
         F.col("first.node").alias("node"))
-    again = signatures(rows).drop("tokens", "shingles")
-    order = Window.partitionBy("node").orderBy(F.asc_nulls_last(f"row.`{key}`"), "text")
-    best = (again.where("node is not null").withColumn("place", F.row_number().over(order)).where("place = 1")
-            .join(kept, "node", "left_semi"))
-    return best.select("row.*").unionByName(again.where("node is null").select("row.*"))
+    has_words = F.coalesce(text, F.lit("")).rlike(_WORD)
+    again = _with_nodes(docs.where(has_words).select(F.struct(*docs.columns).alias("row")), docs.columns.index(text))
+    order = Window.partitionBy("node").orderBy(F.asc_nulls_last(f"row.`{key}`"), f"row.`{text}`")
+    best = again.withColumn("place", F.row_number().over(order)).where("place = 1").join(kept, "node", "left_semi")
+    return best.select("row.*").unionByName(docs.where(~has_words))

@@ -206,3 +206,21 @@ def test_shingling_many_words_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 30e6
     finally:
         tracemalloc.stop()
+
+
+def test_texts_go_to_workers_once(copies, monkeypatch):
+    import corpus_pipeline
+
+    sent = []
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
+    monkeypatch.setattr(toxicity, "train", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score", lambda docs, _, name: sent.append(docs.columns) or docs.withColumn(name, F.lit(0.0)))
+    docs = copies.withColumn("Toxicity", F.lit(1.0))
+    assert corpus_pipeline.drop_toxic(copies.sparkSession, docs, "").columns == docs.columns
+    assert sent == [docs.columns]
+
+
+def test_texts_of_white_space_all_stay(spark):
+    rows = [(1, "\u00a0\x1f\n"), (2, "\u3000"), (3, None), (4, "\u200b"), (5, "\u200b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()) == [1, 2, 3, 4]
