@@ -39,6 +39,8 @@ one follows."""
 THRESHOLD = 0.3
 LONGEST = 64
 """Longer words are read in overlapping parts of this length."""
+COMPARED = 500
+"""Words compared with all landmarks at once."""
 
 _LETTERS = 64
 _PAD = _LETTERS - 1
@@ -89,11 +91,15 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     table = np.zeros((len(known), len(landmarks)))
     for codes, owner, weight in parts:
         np.add.at(table, (place[codes], owner), weight)
-    result = np.zeros((len(words), len(landmarks)))
-    for codes, owner, weight in _triples(words):
-        hit = place[codes] >= 0
-        np.add.at(result, owner[hit], weight * table[place[codes[hit]]])
-    return result / norms(words)[:, None] / norms(landmarks)[None, :]
+    result, lengths = np.zeros((len(words), len(landmarks))), norms(landmarks)
+    for start in range(0, len(words), COMPARED):
+        some, own = words[start:start + COMPARED], result[start:start + COMPARED]
+        for codes, owner, weight in _triples(some):
+            hit = place[codes] >= 0
+            np.add.at(own, owner[hit], weight * table[place[codes[hit]]])
+        own /= norms(some)[:, None]
+        own /= lengths
+    return result
 
 
 def train_svm(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge: float = 1e-5) -> np.ndarray:
@@ -103,8 +109,9 @@ def train_svm(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, rid
     keep = ridge * weights.sum() * np.diag([1.0] * features.shape[1] + [1e-3])
     for _ in range(30):
         short = labels * (x @ w) < 1
-        inside = x[short] * weights[short, None]
-        new = np.linalg.solve(inside.T @ x[short] + keep, inside.T @ labels[short])
+        own = x[short]
+        inside = own * weights[short, None]
+        new = np.linalg.solve(inside.T @ own + keep, inside.T @ labels[short])
         if np.allclose(new, w, atol=1e-6):
             break
         w = new

@@ -224,3 +224,16 @@ def test_texts_of_white_space_all_stay(spark):
     rows = [(1, "\u00a0\x1f\n"), (2, "\u3000"), (3, None), (4, "\u200b"), (5, "\u200b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()) == [1, 2, 3, 4]
+
+
+def test_comparing_many_words_takes_little_memory():
+    words = [f"word{i * 7919 % 10_007}" for i in range(10_000)]
+    landmarks = words[:100]
+    tracemalloc.start()
+    try:
+        found = toxicity.kernel(words, landmarks)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * found.nbytes
+    assert np.array_equal(found[-7:], toxicity.kernel(words[-7:], landmarks))
