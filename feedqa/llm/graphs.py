@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from feedqa.session import new_work_dir
 
 SHARES = 1000
+BIT_ROWS = 1 << 18
+"""The most rows of a table of bits; each has 64 of them."""
 
 
 def join_counted(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
@@ -23,6 +25,19 @@ def join_counted(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(heavy), key).unionByName(light)
 
 
+def maybe_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """All ``rows`` whose ``column``, a hash of 64 bits, occurs in ``keys``, and a few others.
+
+    Before a join with few keys this keeps long rows that have no partner from crossing the network. A table of bits
+    that says which hashes occur is broadcast. Its size is bounded; with more keys than bits, more others stay.
+    """
+    place = F.pmod(column, F.lit(BIT_ROWS)).cast("int").alias("__place")
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(`{column}`, 32) & 63))")
+    bits = keys.select(place, bit.alias("__bit")).groupBy("__place").agg(F.bit_or("__bit").alias("__bits"))
+    return rows.select("*", place).join(F.broadcast(bits), "__place").where(
+        F.col("__bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node linked to it, for every node of ``a``-``b`` edges that has
     another one linked to it. NULL is no node.

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedqa.llm.graphs import components, join_counted
+from feedqa.llm.graphs import components, join_counted, maybe_among
 from feedqa.llm.texts import CACHED_CHUNKS, CACHED_LENGTH, slices
 from feedqa.session import new_work_dir, ship_self
 from feedqa.tables import read_table
@@ -239,6 +239,7 @@ def _confirmed(members: DataFrame, texts: DataFrame) -> DataFrame:
     them. Only what is not connected to most of its class then has to meet the other blocks.
     """
     spark = members.sparkSession
+    texts = maybe_among(texts, members, "row")
 
     def compared(rows: DataFrame, label: str) -> DataFrame:
         folder = new_work_dir(spark, label)

@@ -83,3 +83,20 @@ def test_components_of_a_star_a_chain_and_loops(spark):
     edges = [(0, i) for i in range(1, 3000)] + [(i, i + 1) for i in range(5000, 5100)] + [(7, 7), (9000, 9001), (9001, 9000), (8000, 8000)]
     got = {r.node: r.root for r in graphs.components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(3000)}, **{i: 5000 for i in range(5000, 5101)}, 9000: 9000, 9001: 9000}
+
+
+def test_few_texts_without_a_partner_are_joined(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, xxhash64(id)) as row", "id")
+    keys = rows.where("id % 100 = 7").unionByName(rows.where("id = 107"))
+    kept = [r.id for r in graphs.maybe_among(rows, keys, "row").collect()]
+    wanted = set(range(107, 20_000, 100))
+    assert wanted <= set(kept) and len(kept) == len(set(kept)) < 2 * len(wanted)
+
+
+def test_only_documents_with_candidates_are_compared(spark, rows, monkeypatch):
+    joined, filtered = [], graphs.maybe_among
+    monkeypatch.setattr(sketches, "maybe_among", lambda *given: joined.append(filtered(*given)) or joined[-1])
+    alone = [(5000 + i, " ".join(f"only{i}x{k}" for k in range(20))) for i in range(300)]
+    found = sketches.near_duplicates(spark.createDataFrame([*rows, *alone], "doc_id long, text string"))
+    assert sorted(map(repr, map(tuple, found.collect()))) == expected([*rows, *alone])
+    assert joined[0].where("text like 'only%'").count() < 30
